@@ -370,3 +370,16 @@ FROM post_dump
 ORDER BY createdAt, id, lastseents
 LIMIT 20
 """
+
+FLATTEN_DUMP_SQL = f"""
+WITH flat AS ({FLAT_ROWS_SQL})
+SELECT id, article, body, bodywithurls, color, commentDepth, comments, controversy, conversation, createdAt,
+       createdAtformatted, creator, datatype, depth, depthRaw, downvotes, followers, following,
+       hashtag AS hashtags, impressions, isPrimary, lastseents, link AS links, media, parent, post, posts,
+       preview, replyingTo, reposts, score, sensitive, shareLink, state, upvotes, username, verified,
+       u.createdAt AS urls_createdAt, u.domain AS urls_domain, u.id AS urls_id, u.long AS urls_long,
+       u.modified AS urls_modified, u.short AS urls_short, u.state AS urls_state,
+       u.metadata.length AS urls_metadata_length, u.metadata.mimeType AS urls_metadata_mimeType,
+       u.metadata.site AS urls_metadata_site
+FROM flat
+"""
