@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from buzzline.functions.columns import bin_upvotes, clean_domain, clean_mimetype, encode_flag
 from buzzline.operators.features import apply_index, assemble, label_index
 from buzzline.operators.lookup import broadcast_if_small
+from buzzline.operators.profile import histogram
 from buzzline.operators.reshape import flatten
 from buzzline.operators.text import significance
 from buzzline.plans.posts import category_dictionary, kept_records
@@ -129,3 +130,18 @@ def reload_processed_csv(spark: SparkSession, folder: str, output: str | None =
     """The processed table written as a headed CSV folder and read back, all text."""
     processed = prepare_posts(spark, folder)
     return csv_io.round_trip(processed, output, name="processed")
+
+
+def upvote_histogram_before_after(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
+    """20-bin histograms of raw upvotes on flat rows ('before') and of the upvote bins of
+    the processed table ('after').
+
+    Flat rows are not built: each record counts as many values as it flattens into.
+    """
+    dump = tables.post_dump(spark, folder)
+    sizes = [F.greatest(F.lit(1), F.coalesce(F.size(c), F.lit(0))) for c in ("hashtags", "links", "urls")]
+    weighted = dump.select("upvotes", (sizes[0] * sizes[1] * sizes[2]).alias("_w"))
+    before = histogram(weighted, "upvotes", bins, "_w").withColumn("stage", F.lit("before"))
+    processed = prepare(dump, tables.sentiment_lexicon(spark, folder)).processed
+    after = histogram(processed.select("upvote_bin"), "upvote_bin", bins).withColumn("stage", F.lit("after"))
+    return before.unionByName(after).select("stage", "bin", "lower", "upper", "count")
