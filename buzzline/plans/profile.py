@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from buzzline.functions.columns import uniform
 from buzzline.operators import profile, sampling
 from buzzline.operators.lookup import scalar
 from buzzline.operators.ranking import row_index as positions
@@ -152,3 +153,56 @@ FROM post_dump
 ROW_INDEX_SQL = """
 SELECT line_id, row_number() OVER (ORDER BY landed_at, line_id) AS row_index FROM dump_lines
 """
+
+
+# Shares of unpopular records kept by the candidate subsamples of bell_shaped_subsample.
+BELL_CANDIDATE_SHARES = (1.0, 0.5, 0.2, 0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.001)
+
+
+def bell_candidates(dump: DataFrame, shares=BELL_CANDIDATE_SHARES, threshold: float = POPULAR_UPVOTES,
+                    seed: int = 42, log_scale: bool = True) -> DataFrame:
+    """(candidate, upvotes, value) for every candidate subsample a record belongs to;
+    ``value`` is ln(1 + upvotes), or the upvotes themselves without ``log_scale``.
+
+    Candidate i keeps every record with at least ``threshold`` upvotes and the
+    records below it whose hashed key falls under ``shares[i]``; copies of a record
+    share the decision.  A record appears once per candidate that keeps it, so the
+    rows grow by at most the number of candidates.
+    """
+    records = dump.where(F.col("upvotes").isNotNull()).select("id", "upvotes")
+    u = uniform(f"bell:{seed}", "id")
+    popular = F.col("upvotes") >= F.lit(threshold)
+    share_of = F.array(*[F.lit(float(s)) for s in shares])
+    ids = F.array(*[F.lit(i) for i in range(len(shares))])
+    kept = F.filter(ids, lambda c: popular | (u < F.element_at(share_of, c + 1)))
+    value = F.log1p(F.greatest(F.col("upvotes"), F.lit(0))) if log_scale else F.col("upvotes").cast("double")
+    return records.select(F.explode(kept).alias("candidate"), "upvotes", value.alias("value"))
+
+
+def bell_shaped_subsample(spark: SparkSession, folder: str, shares=BELL_CANDIDATE_SHARES,
+                          threshold: float = POPULAR_UPVOTES, bins: int = 20, seed: int = 42,
+                          log_scale: bool = True) -> DataFrame:
+    """Score candidate subsamples of the dump by how close their upvote distribution
+    is to a bell curve, and mark the closest.
+
+    Each candidate keeps all popular records and a hashed share of the rest (see
+    :func:`bell_candidates`).  Its 20-bin histogram is tested against the normal
+    curve of its own mean and deviation by a chi-square goodness-of-fit test; since
+    the statistic grows with the sample size, candidates are compared by the
+    statistic per record, the least winning (ties to the larger share).
+
+    Upvotes are fitted on the scale ln(1 + upvotes) by default: raw counts are so
+    heavy-tailed that nearly every record falls into the first of 20 equal-width
+    bins, which leaves the test without degrees of freedom.  ``mean_upvotes`` and
+    ``stddev_upvotes`` are those of the fitted scale.
+    """
+    dump = tables.post_dump(spark, folder)
+    candidates = bell_candidates(dump, shares, threshold, seed, log_scale)
+    fit = profile.normal_fit(candidates, "candidate", "value", bins)
+    share = F.element_at(F.array(*[F.lit(float(s)) for s in shares]), F.col("candidate") + 1)
+    order = Window.orderBy(F.col("chi_square_per_record").asc_nulls_last(), F.col("candidate"))
+    return fit.select(
+        "candidate", share.alias("unpopular_share"), "records", F.col("mean").alias("mean_upvotes"),
+        F.col("stddev").alias("stddev_upvotes"), "chi_square", "degrees_of_freedom",
+        "chi_square_per_record",
+        ((F.row_number().over(order) == 1) & F.col("chi_square").isNotNull()).alias("is_best"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from buzzline.functions.columns import bin_upvotes
 from buzzline.operators import text as T
+from buzzline.operators.language import keep_language
 from buzzline.operators.ranking import top_k
 from buzzline.plans.posts import kept_records, only_posts
 from buzzline.sources import tables
@@ -154,3 +155,16 @@ SELECT hashtag, sum(w) AS n_docs FROM (
   FROM post_dump WHERE comments <> -1
 ) WHERE hashtag <> 'null' GROUP BY hashtag
 """
+
+
+def english_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump records whose body reads as English, all columns kept.
+
+    The dump carries no language field, so the language is guessed per body from
+    the common words of Spark's fourteen stop-word languages (see
+    :mod:`buzzline.operators.language`): a body is English when it holds at least
+    one English common word and no other language's common words more often.
+    Bodies with no common word of any language (empty, links only, tags only)
+    cannot be told apart and are left out.  Per-row and narrow: no shuffle.
+    """
+    return keep_language(tables.post_dump(spark, folder), "body", "english")
