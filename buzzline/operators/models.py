@@ -35,13 +35,25 @@ def fit_linear(train: DataFrame, label: str, reg: float = 0.0, elastic_net: floa
     return lr.fit(train)
 
 
+# Memory for the split statistics of one pass over the data.  Deep trees have many
+# open nodes per level; a larger budget splits more of them per pass, so fewer
+# passes are needed.  The trees come out the same whatever the budget.
+NODE_STATS_MB = 1024
+
+
 def fit_forest(train: DataFrame, label: str, num_trees: int = 20, max_depth: int = 5,
-               max_bins: int = 32, subset: str = "onethird", bootstrap: bool = True, seed: int = 42):
-    """Random-forest regressor; defaults are Spark's (20 trees, depth 5, 32 bins, variance)."""
+               max_bins: int = 32, subset: str = "onethird", bootstrap: bool = True, seed: int = 42,
+               stats_mb: int = NODE_STATS_MB):
+    """Random-forest regressor; defaults are Spark's (20 trees, depth 5, 32 bins, variance).
+
+    Each row's current node is cached with the bagged rows (``cacheNodeIds``), so a
+    pass does not send the growing trees to every task to route the rows again;
+    with the checkpoint folder set, that cache is checkpointed every ten passes.
+    """
     rf = RandomForestRegressor(featuresCol=VECTOR, labelCol=label, numTrees=num_trees,
                                maxDepth=max_depth, maxBins=max_bins, impurity="variance",
                                featureSubsetStrategy=subset, bootstrap=bootstrap, seed=seed,
-                               maxMemoryInMB=512)
+                               maxMemoryInMB=stats_mb, cacheNodeIds=True)
     return rf.fit(train)
 
 
@@ -50,7 +62,8 @@ def fit_forest_classifier(train: DataFrame, label: str, num_trees: int = 20, max
     """Random-forest classifier with Gini impurity and bootstrap samples."""
     rf = RandomForestClassifier(featuresCol=VECTOR, labelCol=label, numTrees=num_trees,
                                 maxDepth=max_depth, maxBins=max_bins, impurity="gini",
-                                bootstrap=True, seed=seed)
+                                bootstrap=True, seed=seed, maxMemoryInMB=NODE_STATS_MB,
+                                cacheNodeIds=True)
     return rf.fit(train)
 
 

@@ -120,7 +120,10 @@ def word_rarity(df: DataFrame, text: str, num_features: int = 1 << 18) -> DataFr
     per_bucket = counts.groupBy("bucket").agg(F.sum("count").alias("doc_freq"))
     total = F.sum("doc_freq").over(Window.partitionBy())
     per_bucket = per_bucket.withColumn("_n", total)
-    return (counts.join(per_bucket, "bucket")
+    # Every counted word has a bucket, so a left join keeps the same rows.  An inner
+    # join would let the optimizer push "bucket is not null" below the word count,
+    # hashing every word occurrence instead of every distinct word.
+    return (counts.join(per_bucket, "bucket", "left")
             .select("word", "bucket",
                     F.log((F.col("_n") + 1) / (F.col("doc_freq") + 1)).alias("weight")))
 

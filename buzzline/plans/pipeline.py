@@ -22,6 +22,7 @@ from buzzline.operators.reshape import flatten
 from buzzline.operators.text import significance
 from buzzline.plans.posts import category_dictionary, kept_records
 from buzzline.plans.text import body_sentiment, hashtag_scores
+from buzzline.session import cut_lineage
 from buzzline.sources import csv_io, tables
 
 PROCESSED_COLUMNS = ["post_key", "comments", "followers", "following", "impressions", "reposts",
@@ -63,6 +64,10 @@ def prepare(dump: DataFrame, lexicon: DataFrame) -> PreparedPosts:
        bodies, which is the same as on their codes and sentiment (one-to-one or
        functions of them), so codes and sentiment are joined onto fewer rows.
     4. Body TF-IDF is fitted over the distinct rows, and upvotes are binned.
+
+    The category dictionary, the hashtag scores and the distinct rows are saved in
+    the checkpoint folder, so the dump is flattened and deduplicated once however
+    many fits read it.
     """
     cols = ["id", "body", "comments", "createdAtformatted", "followers", "following", "impressions",
             "reposts", "sensitive", "upvotes", "verified"]
@@ -73,8 +78,8 @@ def prepare(dump: DataFrame, lexicon: DataFrame) -> PreparedPosts:
             .select(*cols, "_tag", clean_domain(F.col("_u.domain")).alias("_domain"),
                     clean_mimetype(F.col("_u.metadata.mimeType")).alias("_mime")))
 
-    categories = category_dictionary(dump)
-    tags = hashtag_scores(dump)
+    categories = cut_lineage(category_dictionary(dump))
+    tags = cut_lineage(hashtag_scores(dump))
     tag_lookup = broadcast_if_small(tags.select(F.col("hashtag").alias("_tag"),
                                                 F.col("significance").alias("_sig")))
     rows = (rows.join(tag_lookup, "_tag", "left")
@@ -90,6 +95,10 @@ def prepare(dump: DataFrame, lexicon: DataFrame) -> PreparedPosts:
     keyed = distinct.withColumn("_body", F.coalesce(F.col("body"), F.lit("")))
     moods = body_sentiment(keyed.select(F.col("_body").alias("body")), lexicon)
     keyed = keyed.join(moods.withColumnRenamed("body", "_body"), "_body", "left").drop("_body")
+    # The body IDF is fitted over these rows and then applied to them: saving them
+    # once lets the fit and the scoring read the same rows instead of both redoing
+    # the flattening, the joins and the distinct.
+    keyed = cut_lineage(keyed)
 
     scored, body_idf = significance(keyed, "body", "body_significance")
     processed = scored.withColumn("upvote_bin", bin_upvotes("upvotes")).select(*PROCESSED_COLUMNS)
