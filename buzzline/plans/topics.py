@@ -116,3 +116,40 @@ def top_hashtags_approx(spark: SparkSession, folder: str, k: int = 20,
     merged = summaries.groupBy("tag").agg(F.sum("est_rows").alias("est_rows"))
     ranked = top_k(merged, [F.col("est_rows").desc(), F.col("tag").asc()], k, "rank")
     return ranked.select(F.col("rank").cast("int"), "tag", "est_rows")
+
+
+POST_TAGS_SQL = r"""
+SELECT DISTINCT _row, tag, upvotes FROM (
+  SELECT _row, upvotes,
+         regexp_replace(lower(unnest(hashtags)), '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') AS tag
+  FROM (SELECT row_number() OVER () AS _row, hashtags, upvotes FROM post_dump WHERE datatype = 'posts')
+) WHERE tag IS NOT NULL AND tag <> '' AND tag <> 'null'
+"""
+
+TOP_HASHTAGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, tag) AS INTEGER) AS rank, tag, n_rows
+FROM (SELECT tag, count(*) AS n_rows FROM ({POST_TAGS_SQL}) GROUP BY tag)
+ORDER BY n_rows DESC, tag LIMIT 20
+"""
+
+HASHTAG_ENGAGEMENT_SQL = f"""
+SELECT tag, count(*) AS n_rows, count(*) FILTER (WHERE upvotes >= 0) AS n_scored,
+       avg(upvotes) FILTER (WHERE upvotes >= 0) AS avg_upvotes
+FROM ({POST_TAGS_SQL}) GROUP BY tag
+"""
+
+DOMAIN_ENGAGEMENT_SQL = """
+WITH posts AS (SELECT row_number() OVER () AS _row, urls, upvotes FROM post_dump WHERE datatype = 'posts'),
+domains AS (
+  SELECT DISTINCT _row, upvotes,
+         CASE WHEN d IS NULL OR d = '' THEN 'No link' ELSE d END AS domain
+  FROM (SELECT _row, upvotes,
+               regexp_replace(unnest(urls).domain, 'media[0-9]*.gifhost.example', 'media0.gifhost.example', 'g') AS d
+        FROM posts WHERE len(urls) > 0)
+  UNION ALL
+  SELECT _row, upvotes, 'No link' FROM posts WHERE urls IS NULL OR len(urls) = 0
+)
+SELECT domain, count(*) AS n_rows, count(*) FILTER (WHERE upvotes >= 0) AS n_scored,
+       avg(upvotes) FILTER (WHERE upvotes >= 0) AS avg_upvotes
+FROM domains GROUP BY domain
+"""

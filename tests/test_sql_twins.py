@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from buzzline.plans import evaluate, posts, profile, text
+from buzzline.plans import evaluate, posts, profile, text, topics
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -44,6 +44,9 @@ PAIRS = [
     (evaluate.model_comparison, evaluate.MODEL_COMPARISON_SQL),
     (evaluate.fit_points, evaluate.FIT_POINTS_SQL),
     (evaluate.prediction_comparison, evaluate.PREDICTION_COMPARISON_SQL),
+    (topics.top_hashtags, topics.TOP_HASHTAGS_SQL),
+    (topics.hashtag_engagement, topics.HASHTAG_ENGAGEMENT_SQL),
+    (topics.domain_engagement, topics.DOMAIN_ENGAGEMENT_SQL),
 ]
 
 
