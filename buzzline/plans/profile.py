@@ -10,7 +10,7 @@ from buzzline.operators import profile, sampling
 from buzzline.operators.lookup import scalar
 from buzzline.operators.ranking import row_index as positions
 from buzzline.operators.reshape import flatten
-from buzzline.plans.posts import kept_records, only_posts
+from buzzline.plans.posts import FLAT_ROWS_SQL, kept_records, only_posts
 from buzzline.sources import tables
 
 # Popularity threshold and target ratio of the rebalancing jobs.
@@ -138,6 +138,16 @@ WITH r AS (
 SELECT n_pos, n_neg, CASE WHEN n_neg = 0 THEN NULL ELSE least(1.0, 0.5 * n_pos / n_neg) END AS fraction FROM c
 """
 
+UNDERSAMPLE_POSTS_SQL = f"""
+WITH b AS ({CLASS_BALANCE_SQL}), flat AS ({FLAT_ROWS_SQL})
+SELECT flat.id, flat.lastseents, flat.upvotes, flat.hashtag AS hashtags, flat.link AS links, flat.u.id AS urls_id
+FROM flat, b
+WHERE flat.comments <> -1
+  AND (flat.upvotes >= 100
+       OR (flat.upvotes < 100
+           AND CAST(('0x' || substr(md5('undersample:42:' || flat.id), 1, 8)) AS UBIGINT) / 4294967296.0 < b.fraction))
+"""
+
 SAMPLE_POSTS_SQL = """
 SELECT id, lastseents FROM post_dump
 WHERE CAST(('0x' || substr(md5('sample:42:' || id), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.1

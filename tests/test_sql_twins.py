@@ -27,6 +27,7 @@ PAIRS = [
     (profile.upvote_histogram, profile.UPVOTE_HISTOGRAM_SQL),
     (profile.histogram_shares, profile.HISTOGRAM_SHARES_SQL),
     (profile.class_balance, profile.CLASS_BALANCE_SQL),
+    (profile.undersample_posts, profile.UNDERSAMPLE_POSTS_SQL),
     (profile.sample_posts, profile.SAMPLE_POSTS_SQL),
     (profile.split_posts, profile.SPLIT_POSTS_SQL),
     (profile.row_index, profile.ROW_INDEX_SQL),
