@@ -168,3 +168,104 @@ def english_only(spark: SparkSession, folder: str) -> DataFrame:
     cannot be told apart and are left out.  Per-row and narrow: no shuffle.
     """
     return keep_language(tables.post_dump(spark, folder), "body", "english")
+
+
+# ---------------------------------------------------------------- SQL statements of the token jobs
+#
+# The term-frequency bucket of a token is the 32-bit MurmurHash3 (x86) with seed 42
+# of its UTF-8 bytes, read as a signed integer, modulo the bucket count.  DuckDB has
+# no such hash, so the statements below spell it out over the token's hex bytes in
+# 128-bit integers reduced modulo 2^32 after every step.
+
+_M32 = "4294967296"
+
+
+def _mod32(x: str) -> str:
+    return f"(({x}) % {_M32})"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"((({x}) * {2 ** r}) % {_M32} + ({x}) // {2 ** (32 - r)})"
+
+
+def _scramble(k: str) -> str:
+    return _mod32(f"{_rotl32(_mod32(f'({k}) * 3432918353'), 15)} * 461845907")
+
+
+def _byte(pos: str) -> str:
+    return f"CAST(('0x' || substr(hx, {pos}, 2)) AS HUGEINT)"
+
+
+def _final_mix(h: str) -> str:
+    h1 = f"xor({h}, ({h}) // 65536)"
+    h2 = _mod32(f"({h1}) * 2246822507")
+    h3 = f"xor({h2}, ({h2}) // 8192)"
+    h4 = _mod32(f"({h3}) * 3266489909")
+    return f"xor({h4}, ({h4}) // 65536)"
+
+
+def _bucket_sql(tokens_sql: str, buckets: int) -> str:
+    """(token, bucket) for the distinct tokens of ``tokens_sql`` (a query with a ``token`` column)."""
+    words = (f"list_transform(range(n // 4), lambda i: {_byte('8*i+1')} + {_byte('8*i+3')} * 256"
+             f" + {_byte('8*i+5')} * 65536 + {_byte('8*i+7')} * 16777216)")
+    tail = (f"coalesce(list_sum(list_transform(range(n % 4), lambda j: "
+            f"{_byte('8*(n // 4) + 2*j + 1')} * CAST(pow(256, j) AS HUGEINT))), 0)")
+    body = (f"list_reduce(list_transform({words}, lambda k: {_scramble('k')}), "
+            f"lambda h, k: {_mod32(_rotl32('xor(h, k)', 13) + ' * 5 + 3864292196')}, CAST(42 AS HUGEINT))")
+    return f"""
+SELECT token, CAST(((CASE WHEN hu >= 2147483648 THEN hu - {_M32} ELSE hu END) % {buckets} + {buckets}) % {buckets}
+                   AS INTEGER) AS bucket
+FROM (SELECT token, {_final_mix('h0')} AS hu
+      FROM (SELECT token, xor(xor({body}, {_scramble(tail)}), CAST(n AS HUGEINT)) AS h0
+            FROM (SELECT token, hex(encode(token)) AS hx, CAST(strlen(token) AS BIGINT) AS n
+                  FROM (SELECT DISTINCT token FROM ({tokens_sql})))))
+"""
+
+
+# Tokens of a body: null read as '', lower-cased, split at each single ASCII
+# whitespace character; trailing empty tokens dropped, and '' gives [''].
+_TOKENS_EXPR = """CASE WHEN lower(coalesce(body, '')) = '' THEN ['']
+     ELSE parts[1:coalesce(list_max(list_transform(range(1, len(parts) + 1),
+                                                   lambda i: CASE WHEN parts[i] <> '' THEN i END)), 0)] END"""
+
+_PARTS = r"string_split_regex(lower(coalesce(body, '')), '[ \t\n\r\f\x0B]') AS parts"
+
+TOKENIZE_BODIES_SQL = f"""
+SELECT id, lastseents, {_TOKENS_EXPR} AS tokens
+FROM (SELECT id, lastseents, body, {_PARTS} FROM post_dump)
+"""
+
+_ALL_TOKENS_SQL = f"SELECT unnest(tokens) AS token FROM ({TOKENIZE_BODIES_SQL})"
+
+HASHING_TERM_BUCKETS_SQL = f"""
+SELECT c.token, b.bucket, c.count
+FROM (SELECT token, count(*) AS count FROM ({_ALL_TOKENS_SQL}) GROUP BY token) c
+JOIN ({_bucket_sql(_ALL_TOKENS_SQL, 20)}) b USING (token)
+"""
+
+_DOC_TOKENS_SQL = f"""
+SELECT doc, id, lastseents, unnest(tokens) AS token FROM (
+  SELECT row_number() OVER () AS doc, id, lastseents, {_TOKENS_EXPR} AS tokens
+  FROM (SELECT id, lastseents, body, {_PARTS} FROM post_dump WHERE datatype = 'posts'))
+"""
+
+IDF_WEIGHTS_SQL = f"""
+WITH docs AS (SELECT count(*) AS n FROM post_dump WHERE datatype = 'posts'),
+dt AS ({_DOC_TOKENS_SQL}),
+buckets AS ({_bucket_sql("SELECT token FROM dt", 20)}),
+df AS (SELECT bucket, count(DISTINCT doc) AS doc_freq FROM dt JOIN buckets USING (token) GROUP BY bucket)
+SELECT CAST(r.bucket AS INTEGER) AS bucket, CAST(coalesce(df.doc_freq, 0) AS BIGINT) AS doc_freq,
+       ln((docs.n + 1) / (coalesce(df.doc_freq, 0) + 1)) AS idf
+FROM (SELECT unnest(range(20)) AS bucket) r LEFT JOIN df ON df.bucket = r.bucket, docs
+"""
+
+BODY_SIGNIFICANCE_SQL = f"""
+WITH docs AS (SELECT count(*) AS n FROM post_dump WHERE datatype = 'posts'),
+dt AS ({_DOC_TOKENS_SQL}),
+buckets AS ({_bucket_sql("SELECT token FROM dt", 20)}),
+df AS (SELECT bucket, count(DISTINCT doc) AS doc_freq FROM dt JOIN buckets USING (token) GROUP BY bucket),
+idf AS (SELECT bucket, ln((docs.n + 1) / (doc_freq + 1)) AS idf FROM df, docs),
+scores AS (SELECT doc, sum(idf) AS s FROM dt JOIN buckets USING (token) JOIN idf USING (bucket) GROUP BY doc),
+all_docs AS (SELECT row_number() OVER () AS doc, id, lastseents FROM post_dump WHERE datatype = 'posts')
+SELECT id, lastseents, coalesce(s, 0.0) AS body_significance FROM all_docs LEFT JOIN scores USING (doc)
+"""

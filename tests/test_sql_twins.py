@@ -33,6 +33,10 @@ PAIRS = [
     (profile.row_index, profile.ROW_INDEX_SQL),
     (text.top_words, text.TOP_WORDS_SQL),
     (text.word_counts, text.WORD_COUNTS_SQL),
+    (text.tokenize_bodies, text.TOKENIZE_BODIES_SQL),
+    (text.hashing_term_buckets, text.HASHING_TERM_BUCKETS_SQL),
+    (text.idf_weights, text.IDF_WEIGHTS_SQL),
+    (text.body_significance, text.BODY_SIGNIFICANCE_SQL),
     (evaluate.accuracy_by_run, evaluate.ACCURACY_BY_RUN_SQL),
     (evaluate.confusion_matrix, evaluate.CONFUSION_MATRIX_SQL),
     (evaluate.class_metrics, evaluate.CLASS_METRICS_SQL),
