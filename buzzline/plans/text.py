@@ -269,3 +269,28 @@ scores AS (SELECT doc, sum(idf) AS s FROM dt JOIN buckets USING (token) JOIN idf
 all_docs AS (SELECT row_number() OVER () AS doc, id, lastseents FROM post_dump WHERE datatype = 'posts')
 SELECT id, lastseents, coalesce(s, 0.0) AS body_significance FROM all_docs LEFT JOIN scores USING (doc)
 """
+
+WORD_RARITY_TFIDF_SQL = f"""
+WITH w AS ({WORDS_SQL}),
+counts AS (SELECT word, count(*) AS c FROM w GROUP BY word),
+buckets AS ({_bucket_sql("SELECT word AS token FROM counts", 1 << 18)}),
+cb AS (SELECT word, bucket, c FROM counts JOIN buckets ON buckets.token = counts.word),
+freq AS (SELECT bucket, sum(c) AS doc_freq FROM cb GROUP BY bucket),
+total AS (SELECT sum(c) AS n FROM counts)
+SELECT word, bucket, ln((total.n + 1) / (freq.doc_freq + 1)) AS weight FROM cb JOIN freq USING (bucket), total
+"""
+
+_TAG_PARTS = r"string_split_regex(lower(coalesce(hashtag, '')), '[ \t\n\r\f\x0B]') AS parts"
+
+HASHTAG_SIGNIFICANCE_SQL = f"""
+WITH docs AS ({HASHTAG_DOCUMENTS_SQL}),
+total AS (SELECT sum(n_docs) AS n FROM docs),
+tt AS (SELECT hashtag, n_docs, unnest({_TOKENS_EXPR.replace("body", "hashtag")}) AS token
+       FROM (SELECT hashtag, n_docs, {_TAG_PARTS} FROM docs)),
+buckets AS ({_bucket_sql("SELECT token FROM tt", 20)}),
+tb AS (SELECT hashtag, n_docs, bucket FROM tt JOIN buckets USING (token)),
+df AS (SELECT bucket, sum(n_docs) AS doc_freq FROM (SELECT DISTINCT hashtag, n_docs, bucket FROM tb) GROUP BY bucket),
+idf AS (SELECT bucket, ln((total.n + 1) / (doc_freq + 1)) AS idf FROM df, total),
+scores AS (SELECT hashtag, sum(idf) AS s FROM tb JOIN idf USING (bucket) GROUP BY hashtag)
+SELECT hashtag, CAST(n_docs AS BIGINT) AS n_docs, coalesce(s, 0.0) AS significance FROM docs LEFT JOIN scores USING (hashtag)
+"""
