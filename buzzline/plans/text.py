@@ -294,3 +294,32 @@ idf AS (SELECT bucket, ln((total.n + 1) / (doc_freq + 1)) AS idf FROM df, total)
 scores AS (SELECT hashtag, sum(idf) AS s FROM tb JOIN idf USING (bucket) GROUP BY hashtag)
 SELECT hashtag, CAST(n_docs AS BIGINT) AS n_docs, coalesce(s, 0.0) AS significance FROM docs LEFT JOIN scores USING (hashtag)
 """
+
+_BODY_SENTIMENT_SQL = """
+WITH ws AS (SELECT body, list_transform(list_filter(regexp_split_to_array(body, '[^A-Za-z0-9_]+'),
+                                                    lambda w: w <> ''), lambda w: lower(w)) AS words
+            FROM bodies),
+pos AS (SELECT body, words, unnest(range(1, len(words) + 1)) AS i FROM ws),
+hits AS (
+  SELECT p.body, pol.value AS v, k1.kind AS k1, k1.value AS v1, k2.value AS v2
+  FROM pos p
+  JOIN sentiment_lexicon pol ON pol.word = p.words[p.i] AND pol.kind = 'polarity'
+  LEFT JOIN sentiment_lexicon k1 ON p.i >= 2 AND k1.word = p.words[p.i - 1] AND k1.kind <> 'polarity'
+  LEFT JOIN sentiment_lexicon k2 ON p.i >= 3 AND k2.word = p.words[p.i - 2] AND k2.kind = 'negator'
+),
+contrib AS (
+  SELECT body,
+         CASE WHEN k1 = 'intensifier' THEN least(1, greatest(-1, v * v1)) ELSE v END AS val,
+         CASE WHEN k1 = 'negator' THEN v1 WHEN k1 = 'intensifier' THEN v2 END AS neg
+  FROM hits
+)
+SELECT b.body, CAST(coalesce(avg(CASE WHEN neg IS NOT NULL THEN val * neg ELSE val END), 0) AS FLOAT)
+       AS sentiment_score
+FROM bodies b LEFT JOIN contrib c USING (body) GROUP BY b.body
+"""
+
+SENTIMENT_SCORES_SQL = f"""
+WITH bodies AS (SELECT DISTINCT coalesce(body, '') AS body FROM post_dump),
+scored AS ({_BODY_SENTIMENT_SQL})
+SELECT body, sentiment_score FROM scored
+"""

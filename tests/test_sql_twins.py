@@ -39,6 +39,7 @@ PAIRS = [
     (text.body_significance, text.BODY_SIGNIFICANCE_SQL),
     (text.word_rarity_tfidf, text.WORD_RARITY_TFIDF_SQL),
     (text.hashtag_significance, text.HASHTAG_SIGNIFICANCE_SQL),
+    (text.sentiment_scores, text.SENTIMENT_SCORES_SQL),
     (evaluate.accuracy_by_run, evaluate.ACCURACY_BY_RUN_SQL),
     (evaluate.confusion_matrix, evaluate.CONFUSION_MATRIX_SQL),
     (evaluate.class_metrics, evaluate.CLASS_METRICS_SQL),
