@@ -20,8 +20,9 @@ from buzzline.operators.lookup import broadcast_if_small
 from buzzline.operators.profile import histogram
 from buzzline.operators.reshape import flatten
 from buzzline.operators.text import significance
-from buzzline.plans.posts import category_dictionary, kept_records
-from buzzline.plans.text import body_sentiment, hashtag_scores
+from buzzline.plans.posts import FLAT_ROWS_SQL, INDEX_CATEGORIES_SQL, category_dictionary, kept_records
+from buzzline.plans.text import (BODY_SENTIMENT_SQL, HASHTAG_SIGNIFICANCE_SQL, TOKEN_PARTS_SQL, TOKENS_SQL,
+                                 body_sentiment, hashtag_scores, term_bucket_sql)
 from buzzline.session import cut_lineage
 from buzzline.sources import csv_io, tables
 
@@ -154,3 +155,55 @@ def upvote_histogram_before_after(spark: SparkSession, folder: str, bins: int =
     processed = prepare(dump, tables.sentiment_lexicon(spark, folder)).processed
     after = histogram(processed.select("upvote_bin"), "upvote_bin", bins).withColumn("stage", F.lit("after"))
     return before.unionByName(after).select("stage", "bin", "lower", "upper", "count")
+
+
+PREPARE_POSTS_SQL = f"""
+WITH flat AS ({FLAT_ROWS_SQL}),
+kept AS (
+  SELECT *,
+         CASE WHEN u.metadata.mimeType IS NULL OR u.metadata.mimeType = '' THEN 'No mimetype'
+              ELSE u.metadata.mimeType END AS mime,
+         CASE WHEN d IS NULL OR d = '' THEN 'No link' ELSE d END AS domain
+  FROM (SELECT *, regexp_replace(u.domain, 'media[0-9]*.gifhost.example', 'media0.gifhost.example', 'g') AS d
+        FROM flat WHERE comments <> -1)
+),
+cats AS ({INDEX_CATEGORIES_SQL}),
+tags AS ({HASHTAG_SIGNIFICANCE_SQL}),
+bodies AS (SELECT DISTINCT coalesce(body, '') AS body FROM kept),
+moods AS ({BODY_SENTIMENT_SQL}),
+rows AS (
+  SELECT k.id, k.comments, k.followers, k.following, k.impressions, k.reposts,
+         coalesce(CAST(k.verified AS INTEGER), 1) AS verified,
+         coalesce(CAST(k.sensitive AS INTEGER), 1) AS sensitive,
+         cm.index AS mime_index, cd.index AS domain_index, m.sentiment_score,
+         coalesce(t.significance, 0.0) AS hashtag_significance,
+         k.upvotes, k.body, k.createdAtformatted
+  FROM kept k
+  LEFT JOIN cats cm ON cm.field = 'mime' AND cm.value = k.mime
+  LEFT JOIN cats cd ON cd.field = 'domain' AND cd.value = k.domain
+  LEFT JOIN moods m ON m.body = coalesce(k.body, '')
+  LEFT JOIN tags t ON t.hashtag = k.hashtag
+  WHERE k.impressions IS NOT NULL AND k.reposts IS NOT NULL
+),
+docs AS (
+  SELECT row_number() OVER () AS doc, * FROM (
+    SELECT min(id) AS post_key, comments, followers, following, impressions, reposts, verified, sensitive,
+           mime_index, domain_index, sentiment_score, hashtag_significance, upvotes, body, createdAtformatted
+    FROM rows
+    GROUP BY comments, followers, following, impressions, reposts, verified, sensitive, mime_index,
+             domain_index, sentiment_score, hashtag_significance, upvotes, body, createdAtformatted)
+),
+toks AS (SELECT doc, unnest({TOKENS_SQL}) AS token FROM (SELECT doc, body, {TOKEN_PARTS_SQL} FROM docs)),
+buckets AS ({term_bucket_sql("SELECT token FROM toks", 20)}),
+df AS (SELECT bucket, count(DISTINCT doc) AS doc_freq FROM toks JOIN buckets USING (token) GROUP BY bucket),
+n AS (SELECT count(*) AS n FROM docs),
+idf AS (SELECT bucket, ln((n.n + 1) / (doc_freq + 1)) AS idf FROM df, n),
+scores AS (SELECT doc, sum(idf) AS s FROM toks JOIN buckets USING (token) JOIN idf USING (bucket) GROUP BY doc)
+SELECT post_key, comments, followers, following, impressions, reposts, verified, sensitive,
+       mime_index, domain_index, sentiment_score, hashtag_significance,
+       coalesce(s, 0.0) AS body_significance,
+       CAST(CASE WHEN upvotes IS NULL THEN 0 WHEN upvotes < 0 THEN NULL
+                 ELSE least(13, greatest(1, CAST(ceil(upvotes / 1000.0) AS INTEGER))) END AS INTEGER) AS upvote_bin,
+       body, createdAtformatted
+FROM docs LEFT JOIN scores USING (doc)
+"""

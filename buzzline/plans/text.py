@@ -204,7 +204,7 @@ def _final_mix(h: str) -> str:
     return f"xor({h4}, ({h4}) // 65536)"
 
 
-def _bucket_sql(tokens_sql: str, buckets: int) -> str:
+def term_bucket_sql(tokens_sql: str, buckets: int) -> str:
     """(token, bucket) for the distinct tokens of ``tokens_sql`` (a query with a ``token`` column)."""
     words = (f"list_transform(range(n // 4), lambda i: {_byte('8*i+1')} + {_byte('8*i+3')} * 256"
              f" + {_byte('8*i+5')} * 65536 + {_byte('8*i+7')} * 16777216)")
@@ -224,15 +224,15 @@ FROM (SELECT token, {_final_mix('h0')} AS hu
 
 # Tokens of a body: null read as '', lower-cased, split at each single ASCII
 # whitespace character; trailing empty tokens dropped, and '' gives [''].
-_TOKENS_EXPR = """CASE WHEN lower(coalesce(body, '')) = '' THEN ['']
+TOKENS_SQL = """CASE WHEN lower(coalesce(body, '')) = '' THEN ['']
      ELSE parts[1:coalesce(list_max(list_transform(range(1, len(parts) + 1),
                                                    lambda i: CASE WHEN parts[i] <> '' THEN i END)), 0)] END"""
 
-_PARTS = r"string_split_regex(lower(coalesce(body, '')), '[ \t\n\r\f\x0B]') AS parts"
+TOKEN_PARTS_SQL = r"string_split_regex(lower(coalesce(body, '')), '[ \t\n\r\f\x0B]') AS parts"
 
 TOKENIZE_BODIES_SQL = f"""
-SELECT id, lastseents, {_TOKENS_EXPR} AS tokens
-FROM (SELECT id, lastseents, body, {_PARTS} FROM post_dump)
+SELECT id, lastseents, {TOKENS_SQL} AS tokens
+FROM (SELECT id, lastseents, body, {TOKEN_PARTS_SQL} FROM post_dump)
 """
 
 _ALL_TOKENS_SQL = f"SELECT unnest(tokens) AS token FROM ({TOKENIZE_BODIES_SQL})"
@@ -240,19 +240,19 @@ _ALL_TOKENS_SQL = f"SELECT unnest(tokens) AS token FROM ({TOKENIZE_BODIES_SQL})"
 HASHING_TERM_BUCKETS_SQL = f"""
 SELECT c.token, b.bucket, c.count
 FROM (SELECT token, count(*) AS count FROM ({_ALL_TOKENS_SQL}) GROUP BY token) c
-JOIN ({_bucket_sql(_ALL_TOKENS_SQL, 20)}) b USING (token)
+JOIN ({term_bucket_sql(_ALL_TOKENS_SQL, 20)}) b USING (token)
 """
 
 _DOC_TOKENS_SQL = f"""
 SELECT doc, id, lastseents, unnest(tokens) AS token FROM (
-  SELECT row_number() OVER () AS doc, id, lastseents, {_TOKENS_EXPR} AS tokens
-  FROM (SELECT id, lastseents, body, {_PARTS} FROM post_dump WHERE datatype = 'posts'))
+  SELECT row_number() OVER () AS doc, id, lastseents, {TOKENS_SQL} AS tokens
+  FROM (SELECT id, lastseents, body, {TOKEN_PARTS_SQL} FROM post_dump WHERE datatype = 'posts'))
 """
 
 IDF_WEIGHTS_SQL = f"""
 WITH docs AS (SELECT count(*) AS n FROM post_dump WHERE datatype = 'posts'),
 dt AS ({_DOC_TOKENS_SQL}),
-buckets AS ({_bucket_sql("SELECT token FROM dt", 20)}),
+buckets AS ({term_bucket_sql("SELECT token FROM dt", 20)}),
 df AS (SELECT bucket, count(DISTINCT doc) AS doc_freq FROM dt JOIN buckets USING (token) GROUP BY bucket)
 SELECT CAST(r.bucket AS INTEGER) AS bucket, CAST(coalesce(df.doc_freq, 0) AS BIGINT) AS doc_freq,
        ln((docs.n + 1) / (coalesce(df.doc_freq, 0) + 1)) AS idf
@@ -262,7 +262,7 @@ FROM (SELECT unnest(range(20)) AS bucket) r LEFT JOIN df ON df.bucket = r.bucket
 BODY_SIGNIFICANCE_SQL = f"""
 WITH docs AS (SELECT count(*) AS n FROM post_dump WHERE datatype = 'posts'),
 dt AS ({_DOC_TOKENS_SQL}),
-buckets AS ({_bucket_sql("SELECT token FROM dt", 20)}),
+buckets AS ({term_bucket_sql("SELECT token FROM dt", 20)}),
 df AS (SELECT bucket, count(DISTINCT doc) AS doc_freq FROM dt JOIN buckets USING (token) GROUP BY bucket),
 idf AS (SELECT bucket, ln((docs.n + 1) / (doc_freq + 1)) AS idf FROM df, docs),
 scores AS (SELECT doc, sum(idf) AS s FROM dt JOIN buckets USING (token) JOIN idf USING (bucket) GROUP BY doc),
@@ -273,7 +273,7 @@ SELECT id, lastseents, coalesce(s, 0.0) AS body_significance FROM all_docs LEFT
 WORD_RARITY_TFIDF_SQL = f"""
 WITH w AS ({WORDS_SQL}),
 counts AS (SELECT word, count(*) AS c FROM w GROUP BY word),
-buckets AS ({_bucket_sql("SELECT word AS token FROM counts", 1 << 18)}),
+buckets AS ({term_bucket_sql("SELECT word AS token FROM counts", 1 << 18)}),
 cb AS (SELECT word, bucket, c FROM counts JOIN buckets ON buckets.token = counts.word),
 freq AS (SELECT bucket, sum(c) AS doc_freq FROM cb GROUP BY bucket),
 total AS (SELECT sum(c) AS n FROM counts)
@@ -285,9 +285,9 @@ _TAG_PARTS = r"string_split_regex(lower(coalesce(hashtag, '')), '[ \t\n\r\f\x0B]
 HASHTAG_SIGNIFICANCE_SQL = f"""
 WITH docs AS ({HASHTAG_DOCUMENTS_SQL}),
 total AS (SELECT sum(n_docs) AS n FROM docs),
-tt AS (SELECT hashtag, n_docs, unnest({_TOKENS_EXPR.replace("body", "hashtag")}) AS token
+tt AS (SELECT hashtag, n_docs, unnest({TOKENS_SQL.replace("body", "hashtag")}) AS token
        FROM (SELECT hashtag, n_docs, {_TAG_PARTS} FROM docs)),
-buckets AS ({_bucket_sql("SELECT token FROM tt", 20)}),
+buckets AS ({term_bucket_sql("SELECT token FROM tt", 20)}),
 tb AS (SELECT hashtag, n_docs, bucket FROM tt JOIN buckets USING (token)),
 df AS (SELECT bucket, sum(n_docs) AS doc_freq FROM (SELECT DISTINCT hashtag, n_docs, bucket FROM tb) GROUP BY bucket),
 idf AS (SELECT bucket, ln((total.n + 1) / (doc_freq + 1)) AS idf FROM df, total),
@@ -295,7 +295,7 @@ scores AS (SELECT hashtag, sum(idf) AS s FROM tb JOIN idf USING (bucket) GROUP B
 SELECT hashtag, CAST(n_docs AS BIGINT) AS n_docs, coalesce(s, 0.0) AS significance FROM docs LEFT JOIN scores USING (hashtag)
 """
 
-_BODY_SENTIMENT_SQL = """
+BODY_SENTIMENT_SQL = """
 WITH ws AS (SELECT body, list_transform(list_filter(regexp_split_to_array(body, '[^A-Za-z0-9_]+'),
                                                     lambda w: w <> ''), lambda w: lower(w)) AS words
             FROM bodies),
@@ -320,6 +320,6 @@ FROM bodies b LEFT JOIN contrib c USING (body) GROUP BY b.body
 
 SENTIMENT_SCORES_SQL = f"""
 WITH bodies AS (SELECT DISTINCT coalesce(body, '') AS body FROM post_dump),
-scored AS ({_BODY_SENTIMENT_SQL})
+scored AS ({BODY_SENTIMENT_SQL})
 SELECT body, sentiment_score FROM scored
 """

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from buzzline.plans import evaluate, posts, profile, text, topics
+from buzzline.plans import evaluate, pipeline, posts, profile, text, topics
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -24,6 +24,7 @@ PAIRS = [
     (posts.engagement_by_upvote_bin, posts.ENGAGEMENT_BY_UPVOTE_BIN_SQL),
     (posts.posts_only, posts.POSTS_ONLY_SQL),
     (posts.preview_rows, posts.PREVIEW_ROWS_SQL),
+    (pipeline.prepare_posts, pipeline.PREPARE_POSTS_SQL),
     (profile.upvote_histogram, profile.UPVOTE_HISTOGRAM_SQL),
     (profile.histogram_shares, profile.HISTOGRAM_SHARES_SQL),
     (profile.class_balance, profile.CLASS_BALANCE_SQL),
