@@ -207,3 +207,27 @@ SELECT post_key, comments, followers, following, impressions, reposts, verified,
        body, createdAtformatted
 FROM docs LEFT JOIN scores USING (doc)
 """
+
+TRAINING_TABLE_SQL = f"""
+WITH p AS ({PREPARE_POSTS_SQL}),
+complete AS (
+  SELECT * FROM p
+  WHERE post_key IS NOT NULL AND comments IS NOT NULL AND followers IS NOT NULL AND following IS NOT NULL
+    AND impressions IS NOT NULL AND reposts IS NOT NULL AND verified IS NOT NULL AND sensitive IS NOT NULL
+    AND mime_index IS NOT NULL AND NOT isnan(mime_index) AND domain_index IS NOT NULL AND NOT isnan(domain_index)
+    AND sentiment_score IS NOT NULL AND NOT isnan(sentiment_score)
+    AND hashtag_significance IS NOT NULL AND NOT isnan(hashtag_significance)
+    AND body_significance IS NOT NULL AND NOT isnan(body_significance)
+    AND upvote_bin IS NOT NULL AND body IS NOT NULL AND createdAtformatted IS NOT NULL
+),
+counts AS (SELECT upvote_bin, count(*) AS c FROM complete GROUP BY upvote_bin),
+labels AS (SELECT upvote_bin,
+                  CAST(row_number() OVER (ORDER BY c DESC, CAST(upvote_bin AS VARCHAR) || '.0') - 1 AS DOUBLE) AS label
+           FROM counts)
+SELECT post_key, upvote_bin, label,
+       [CAST(comments AS FLOAT), CAST(followers AS FLOAT), CAST(following AS FLOAT), CAST(impressions AS FLOAT),
+        CAST(reposts AS FLOAT), CAST(verified AS FLOAT), CAST(mime_index AS FLOAT), CAST(domain_index AS FLOAT),
+        CAST(sentiment_score AS FLOAT), CAST(hashtag_significance AS FLOAT),
+        CAST(body_significance AS FLOAT)] AS features
+FROM complete JOIN labels USING (upvote_bin)
+"""

@@ -25,6 +25,7 @@ PAIRS = [
     (posts.posts_only, posts.POSTS_ONLY_SQL),
     (posts.preview_rows, posts.PREVIEW_ROWS_SQL),
     (pipeline.prepare_posts, pipeline.PREPARE_POSTS_SQL),
+    (pipeline.training_table, pipeline.TRAINING_TABLE_SQL),
     (profile.upvote_histogram, profile.UPVOTE_HISTOGRAM_SQL),
     (profile.histogram_shares, profile.HISTOGRAM_SHARES_SQL),
     (profile.class_balance, profile.CLASS_BALANCE_SQL),
