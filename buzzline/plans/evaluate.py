@@ -202,8 +202,9 @@ SELECT run_id,
 FROM ({SCORED_SQL}) GROUP BY run_id
 """
 
-WEIGHTED_METRICS_SQL = f"""
-WITH s AS ({SCORED_SQL}),
+def _weighted_sql(scored_sql: str) -> str:
+    return f"""
+WITH s AS ({scored_sql}),
 n AS (SELECT run_id, count(*) AS n FROM s GROUP BY run_id),
 c AS (
   SELECT l.run_id, l.class, n.n,
@@ -225,6 +226,9 @@ SELECT run_id, sum(w * p) AS weighted_precision, sum(w * r) AS weighted_recall,
 FROM v GROUP BY run_id
 """
 
+
+WEIGHTED_METRICS_SQL = _weighted_sql(SCORED_SQL)
+
 DISTINCT_VALUES_SQL = """
 SELECT DISTINCT run_id, 'label' AS kind, label AS value FROM score_log
 UNION
@@ -286,3 +290,19 @@ LOCAL_METRICS_REPORT_SQL = _report_sql(LOCAL_MODELS, """
   avg(abs(prediction - label)) AS mae, avg((prediction - label) ^ 2) AS mse, sqrt(avg((prediction - label) ^ 2)) AS rmse,
   CASE WHEN sum((label - my) ^ 2) = 0 THEN NULL ELSE 1 - sum((prediction - label) ^ 2) / sum((label - my) ^ 2) END AS r2,
   CASE WHEN var_pop(label) = 0 THEN NULL ELSE 1 - var_pop(label - prediction) / var_pop(label) END AS explained_variance_score""")
+
+_FOREST_SCORED_SQL = f"""
+SELECT * FROM ({SCORED_SQL})
+WHERE run_id IN (SELECT run_id FROM model_runs WHERE model IN ({", ".join(f"'{m}'" for m in FOREST_MODELS)}))
+"""
+
+FOREST_METRICS_REPORT_SQL = f"""
+WITH a AS (
+  SELECT run_id, count(*) AS n, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+         sqrt(avg((prediction - label) ^ 2)) AS rmse
+  FROM ({_FOREST_SCORED_SQL}) GROUP BY run_id
+), w AS ({_weighted_sql(_FOREST_SCORED_SQL)})
+SELECT a.run_id, a.n, a.accuracy, 1 - a.accuracy AS test_error, w.weighted_precision, w.weighted_recall,
+       w.weighted_f1, w.weighted_f05, w.weighted_fpr, a.rmse
+FROM a LEFT JOIN w USING (run_id)
+"""

@@ -323,3 +323,16 @@ WITH bodies AS (SELECT DISTINCT coalesce(body, '') AS body FROM post_dump),
 scored AS ({BODY_SENTIMENT_SQL})
 SELECT body, sentiment_score FROM scored
 """
+
+SENTIMENT_BY_BIN_SQL = f"""
+WITH rows AS (
+  SELECT coalesce(body, '') AS body,
+         CAST(CASE WHEN upvotes IS NULL THEN 0 WHEN upvotes < 0 THEN NULL
+                   ELSE least(13, greatest(1, CAST(ceil(upvotes / 1000.0) AS INTEGER))) END AS INTEGER) AS upvote_bin
+  FROM post_dump WHERE datatype = 'posts'
+),
+bodies AS (SELECT DISTINCT body FROM rows WHERE upvote_bin IS NOT NULL),
+scored AS ({BODY_SENTIMENT_SQL})
+SELECT upvote_bin, count(*) AS n_rows, avg(sentiment_score) AS avg_sentiment
+FROM rows JOIN scored USING (body) WHERE upvote_bin IS NOT NULL GROUP BY upvote_bin
+"""

@@ -42,12 +42,14 @@ PAIRS = [
     (text.word_rarity_tfidf, text.WORD_RARITY_TFIDF_SQL),
     (text.hashtag_significance, text.HASHTAG_SIGNIFICANCE_SQL),
     (text.sentiment_scores, text.SENTIMENT_SCORES_SQL),
+    (text.sentiment_by_bin, text.SENTIMENT_BY_BIN_SQL),
     (evaluate.accuracy_by_run, evaluate.ACCURACY_BY_RUN_SQL),
     (evaluate.confusion_matrix, evaluate.CONFUSION_MATRIX_SQL),
     (evaluate.class_metrics, evaluate.CLASS_METRICS_SQL),
     (evaluate.regression_metrics, evaluate.REGRESSION_METRICS_SQL),
     (evaluate.explained_variance_score, evaluate.EXPLAINED_VARIANCE_SCORE_SQL),
     (evaluate.weighted_metrics, evaluate.WEIGHTED_METRICS_SQL),
+    (evaluate.forest_metrics_report, evaluate.FOREST_METRICS_REPORT_SQL),
     (evaluate.distinct_values, evaluate.DISTINCT_VALUES_SQL),
     (evaluate.linear_metrics_report, evaluate.LINEAR_METRICS_REPORT_SQL),
     (evaluate.local_metrics_report, evaluate.LOCAL_METRICS_REPORT_SQL),
