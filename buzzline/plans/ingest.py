@@ -150,3 +150,81 @@ def vector_text_rows(dump: DataFrame) -> DataFrame:
 
 
 UNION_DUMP_SHARDS_COUNT_SQL = "SELECT (SELECT count(*) FROM post_dump) AS n"
+
+
+# A landed line is a valid post record when it is one JSON object with a non-empty
+# string id, integer counters, boolean flags, an array of strings as hashtags and
+# an array of objects as urls (each of these may also be absent or null).
+_LINE_CHECKS_SQL = """
+WITH parsed AS (SELECT * FROM dump_lines WHERE json_valid(line)),
+typed AS (
+  SELECT line_id, line,
+         json_type(line) AS top, json_type(line, '$.id') AS id_type, json_extract_string(line, '$.id') AS id_text,
+         list_transform(['$.upvotes', '$.comments', '$.impressions', '$.reposts', '$.followers', '$.following'],
+                        lambda p: json_type(line, p) IS NULL OR json_type(line, p) = 'NULL'
+                                  OR (json_type(line, p) IN ('BIGINT', 'UBIGINT')
+                                      AND try_cast(json_extract_string(line, p) AS BIGINT) IS NOT NULL)) AS counts_ok,
+         list_transform(['$.verified', '$.sensitive'],
+                        lambda p: coalesce(json_type(line, p), 'NULL') IN ('NULL', 'BOOLEAN')) AS flags_ok,
+         coalesce(json_type(line, '$.hashtags'), 'NULL') AS tags_type, json_type(line, '$.hashtags[*]') AS tag_types,
+         coalesce(json_type(line, '$.urls'), 'NULL') AS urls_type, json_type(line, '$.urls[*]') AS url_types
+  FROM parsed WHERE json_type(line) = 'OBJECT'
+)
+SELECT line_id FROM typed
+WHERE id_type = 'VARCHAR' AND id_text <> ''
+  AND list_bool_and(counts_ok) AND list_bool_and(flags_ok)
+  AND (tags_type = 'NULL' OR (tags_type = 'ARRAY' AND len(list_filter(tag_types, lambda t: t <> 'VARCHAR')) = 0))
+  AND (urls_type = 'NULL' OR (urls_type = 'ARRAY' AND len(list_filter(url_types, lambda t: t <> 'OBJECT')) = 0))
+"""
+
+INGEST_DUMP_LINES_SQL = f"""
+SELECT d.line_id,
+       json_extract_string(line, '$.id') AS id, json_extract_string(line, '$.creator') AS creator,
+       json_extract_string(line, '$.username') AS username, json_extract_string(line, '$.datatype') AS datatype,
+       json_extract_string(line, '$.body') AS body, json_extract_string(line, '$.createdAt') AS createdAt,
+       json_extract_string(line, '$.createdAtformatted') AS createdAtformatted,
+       json_extract_string(line, '$.lastseents') AS lastseents,
+       CAST(json_extract_string(line, '$.upvotes') AS BIGINT) AS upvotes,
+       CAST(json_extract_string(line, '$.comments') AS BIGINT) AS comments,
+       CAST(json_extract_string(line, '$.impressions') AS BIGINT) AS impressions,
+       CAST(json_extract_string(line, '$.reposts') AS BIGINT) AS reposts,
+       CAST(json_extract_string(line, '$.followers') AS BIGINT) AS followers,
+       CAST(json_extract_string(line, '$.following') AS BIGINT) AS following,
+       CAST(json_extract_string(line, '$.verified') AS BOOLEAN) AS verified,
+       CAST(json_extract_string(line, '$.sensitive') AS BOOLEAN) AS sensitive,
+       CASE WHEN json_type(line, '$.hashtags') = 'ARRAY'
+            THEN list_transform(json_extract(line, '$.hashtags[*]'), lambda t: json_extract_string(t, '$')) END
+         AS hashtags,
+       CASE WHEN json_type(line, '$.urls') = 'ARRAY'
+            THEN list_transform(json_extract(line, '$.urls[*]'), lambda u: json_extract_string(u, '$.domain')) END
+         AS url_domains
+FROM dump_lines d JOIN ({_LINE_CHECKS_SQL}) ok USING (line_id)
+"""
+
+QUARANTINE_LINE_IDS_SQL = f"""
+SELECT line_id FROM dump_lines WHERE line_id NOT IN ({_LINE_CHECKS_SQL})
+"""
+
+UNION_DUMP_SHARDS_SQL = f"""
+SELECT 'dump' AS source, {", ".join(UNION_COLUMNS)} FROM post_dump
+UNION ALL
+SELECT 'lines' AS source, {", ".join(UNION_COLUMNS)} FROM ({INGEST_DUMP_LINES_SQL})
+"""
+
+MERGE_RESCRAPED_POSTS_SQL = f"""
+WITH c AS (
+  SELECT id, lastseents, 0 AS is_line, CAST(NULL AS BIGINT) AS line_id, 'dump' AS source,
+         upvotes, comments, impressions, reposts
+  FROM post_dump WHERE datatype = 'posts'
+  UNION ALL
+  SELECT id, lastseents, 1, line_id, 'lines', upvotes, comments, impressions, reposts
+  FROM ({INGEST_DUMP_LINES_SQL}) WHERE datatype = 'posts'
+), ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY id
+      ORDER BY lastseents DESC NULLS LAST, is_line DESC, line_id DESC NULLS LAST, upvotes DESC NULLS LAST,
+               comments DESC NULLS LAST, impressions DESC NULLS LAST, reposts DESC NULLS LAST) AS rn
+  FROM c
+)
+SELECT id, lastseents, source, upvotes, comments, impressions, reposts FROM ranked WHERE rn = 1
+"""

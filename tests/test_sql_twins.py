@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from buzzline.plans import evaluate, pipeline, posts, profile, text, topics
+from buzzline.plans import evaluate, ingest, pipeline, posts, profile, text, topics
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -56,6 +56,9 @@ PAIRS = [
     (evaluate.model_comparison, evaluate.MODEL_COMPARISON_SQL),
     (evaluate.fit_points, evaluate.FIT_POINTS_SQL),
     (evaluate.prediction_comparison, evaluate.PREDICTION_COMPARISON_SQL),
+    (ingest.ingest_dump_lines, ingest.INGEST_DUMP_LINES_SQL),
+    (ingest.union_dump_shards, ingest.UNION_DUMP_SHARDS_SQL),
+    (ingest.merge_rescraped_posts, ingest.MERGE_RESCRAPED_POSTS_SQL),
     (topics.top_hashtags, topics.TOP_HASHTAGS_SQL),
     (topics.hashtag_engagement, topics.HASHTAG_ENGAGEMENT_SQL),
     (topics.domain_engagement, topics.DOMAIN_ENGAGEMENT_SQL),
@@ -67,3 +70,11 @@ PAIRS = [
 def test_query_matches_sql(spark, query, sql, folder):
     path = os.path.join(data_root(), folder)
     assert_same(query(spark, path), path, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantined_lines_are_the_invalid_ones(spark, folder):
+    """The reason text is free, so only the set of quarantined line ids is compared."""
+    path = os.path.join(data_root(), folder)
+    bad = ingest.quarantine_dump_lines(spark, path).select("line_id")
+    assert_same(bad, path, ingest.QUARANTINE_LINE_IDS_SQL)
