@@ -149,7 +149,6 @@ def vector_text_rows(dump: DataFrame) -> DataFrame:
     return counter_rows(dump).select("id", "lastseents", array_text("features").alias("features_text"))
 
 
-UNION_DUMP_SHARDS_COUNT_SQL = "SELECT (SELECT count(*) FROM post_dump) AS n"
 
 
 # A landed line is a valid post record when it is one JSON object with a non-empty

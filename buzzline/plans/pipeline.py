@@ -20,6 +20,7 @@ from buzzline.operators.lookup import broadcast_if_small
 from buzzline.operators.profile import histogram
 from buzzline.operators.reshape import flatten
 from buzzline.operators.text import significance
+from buzzline.plans.profile import histogram_sql
 from buzzline.plans.posts import FLAT_ROWS_SQL, INDEX_CATEGORIES_SQL, category_dictionary, kept_records
 from buzzline.plans.text import (BODY_SENTIMENT_SQL, HASHTAG_SIGNIFICANCE_SQL, TOKEN_PARTS_SQL, TOKENS_SQL,
                                  body_sentiment, hashtag_scores, term_bucket_sql)
@@ -231,3 +232,11 @@ SELECT post_key, upvote_bin, label,
         CAST(body_significance AS FLOAT)] AS features
 FROM complete JOIN labels USING (upvote_bin)
 """
+
+UPVOTE_HISTOGRAM_BEFORE_AFTER_SQL = f"""
+SELECT 'before' AS stage, bin, lower, upper, count
+FROM ({histogram_sql(f"SELECT upvotes AS x FROM ({FLAT_ROWS_SQL})")})
+UNION ALL
+SELECT 'after', bin, lower, upper, count
+FROM ({histogram_sql(f"SELECT upvote_bin AS x FROM ({PREPARE_POSTS_SQL})")})
+"""

@@ -105,8 +105,10 @@ def remove_upvote_outliers(spark: SparkSession, folder: str, low: float = 0.01,
     return rows.where(F.col("upvotes").between(lo, hi)).select("id", "lastseents", "upvotes")
 
 
-UPVOTE_HISTOGRAM_SQL = """
-WITH v AS (SELECT upvotes AS x FROM post_dump WHERE upvotes IS NOT NULL),
+def histogram_sql(values_sql: str) -> str:
+    """The 20-bin equal-width histogram of column ``x`` of ``values_sql``, nulls skipped."""
+    return f"""
+WITH v AS (SELECT x FROM ({values_sql}) WHERE x IS NOT NULL),
 b AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n FROM v),
 bins AS (SELECT range AS bin FROM range(20)),
 c AS (SELECT least(19, CAST(floor((x - lo) * 20 / (hi - lo)) AS INTEGER)) AS bin, count(*) AS count
@@ -119,6 +121,9 @@ UNION ALL
 SELECT 0, CAST(lo AS DOUBLE), CAST(hi AS DOUBLE), n FROM b WHERE lo = hi
 """
 
+
+UPVOTE_HISTOGRAM_SQL = histogram_sql("SELECT upvotes AS x FROM post_dump")
+
 HISTOGRAM_SHARES_SQL = f"""
 WITH h AS ({UPVOTE_HISTOGRAM_SQL})
 SELECT bin, (lower + upper) / 2 AS midpoint, count,

@@ -26,6 +26,7 @@ PAIRS = [
     (posts.preview_rows, posts.PREVIEW_ROWS_SQL),
     (pipeline.prepare_posts, pipeline.PREPARE_POSTS_SQL),
     (pipeline.training_table, pipeline.TRAINING_TABLE_SQL),
+    (pipeline.upvote_histogram_before_after, pipeline.UPVOTE_HISTOGRAM_BEFORE_AFTER_SQL),
     (profile.upvote_histogram, profile.UPVOTE_HISTOGRAM_SQL),
     (profile.histogram_shares, profile.HISTOGRAM_SHARES_SQL),
     (profile.class_balance, profile.CLASS_BALANCE_SQL),
