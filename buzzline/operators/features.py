@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from buzzline.operators.lookup import BROADCAST_MAX_ROWS
 from buzzline.operators.ranking import rank_in_groups
+from buzzline.session import cut_lineage
+
+
+# A field with at most this many distinct values is ranked inside one task.
+RANK_IN_TASK_MAX_VALUES = 1_000_000
 
 
 def frequency_index(values: DataFrame, field: str = "field", value: str = "value",
@@ -17,12 +22,20 @@ def frequency_index(values: DataFrame, field: str = "field", value: str = "value
 
     ``values`` has one row per occurrence (or per group of ``weight`` occurrences).
     Returns (field, value, count, index).  Counting aggregates partially, and the
-    ranking runs over range partitions, so a dictionary with millions of values
-    never sits in one task.
+    counts are saved in the checkpoint folder, so the input is read once.  Fields
+    whose number of distinct values is checked to be at most
+    ``RANK_IN_TASK_MAX_VALUES`` are ranked by a window per field; otherwise the
+    ranking runs over range partitions, so a dictionary with many millions of
+    values never sits in one task.
     """
     w = F.col(weight) if weight else F.lit(1)
-    counts = values.groupBy(field, value).agg(F.sum(w).cast("long").alias("count"))
-    ranked = rank_in_groups(counts, field, [F.col("count").desc(), F.col(value).asc()], "_rank")
+    counts = cut_lineage(values.groupBy(field, value).agg(F.sum(w).cast("long").alias("count")))
+    order = [F.col("count").desc(), F.col(value).asc()]
+    widest = counts.groupBy(field).count().agg(F.max("count").alias("n")).first()["n"] or 0
+    if widest <= RANK_IN_TASK_MAX_VALUES:
+        ranked = counts.withColumn("_rank", F.row_number().over(Window.partitionBy(field).orderBy(*order)))
+    else:
+        ranked = rank_in_groups(counts, field, order, "_rank")
     return ranked.select(field, value, "count", (F.col("_rank") - 1).cast("double").alias("index"))
 
 
