@@ -383,3 +383,23 @@ SELECT id, article, body, bodywithurls, color, commentDepth, comments, controver
        u.metadata.site AS urls_metadata_site
 FROM flat
 """
+
+
+def _whole_double_text_sql(x: str) -> str:
+    """Java's text of a whole-number double: '17.0' below 10^7, '1.2345678E7' from 10^7 up
+    (the digits without trailing zeros, one before the point)."""
+    digits = f"CAST(CAST(abs({x}) AS HUGEINT) AS VARCHAR)"
+    return f"""CASE WHEN abs({x}) < 1e7 THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) || '.0'
+     ELSE (CASE WHEN {x} < 0 THEN '-' ELSE '' END) || left({digits}, 1) || '.'
+          || coalesce(nullif(substr(rtrim({digits}, '0'), 2), ''), '0')
+          || 'E' || CAST(length({digits}) - 1 AS VARCHAR) END"""
+
+
+# The six counter and flag features are whole numbers, so their text is that of
+# whole-number doubles.
+VECTOR_TEXT_SQL = f"""
+SELECT id, lastseents,
+       '[' || array_to_string(list_transform(features, lambda f: {_whole_double_text_sql("CAST(f AS DOUBLE)")}), ',')
+       || ']' AS features_text
+FROM ({COUNTER_ROWS_SQL})
+"""

@@ -20,6 +20,7 @@ PAIRS = [
     (posts.dedupe_clean_rows, posts.DEDUPE_CLEAN_ROWS_SQL),
     (posts.index_label, posts.INDEX_LABEL_SQL),
     (posts.counter_features, posts.COUNTER_ROWS_SQL),
+    (posts.vector_text, posts.VECTOR_TEXT_SQL),
     (posts.detect_categorical_features, posts.DETECT_CATEGORICAL_FEATURES_SQL),
     (posts.engagement_by_upvote_bin, posts.ENGAGEMENT_BY_UPVOTE_BIN_SQL),
     (posts.posts_only, posts.POSTS_ONLY_SQL),
