@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzline.functions.columns import array_text
-from buzzline.plans.posts import counter_rows, only_posts
+from buzzline.plans.posts import COUNTER_ROWS_SQL, FEATURES_TEXT_SQL, counter_rows, only_posts
 from buzzline.sources import csv_io, tables
 from buzzline.sources.dump_lines import split_lines
 
@@ -227,3 +227,14 @@ WITH c AS (
 )
 SELECT id, lastseents, source, upvotes, comments, impressions, reposts FROM ranked WHERE rn = 1
 """
+
+
+EXPORT_POSTS_CSV_SQL = """
+SELECT id, body, createdAtformatted, CAST(upvotes AS VARCHAR) AS upvotes, CAST(comments AS VARCHAR) AS comments
+FROM post_dump
+"""
+
+EXPORT_PREDICTIONS_CSV_SQL = f"""
+SELECT id, {FEATURES_TEXT_SQL} AS features, CAST(label_bin AS VARCHAR) AS label_bin
+FROM ({COUNTER_ROWS_SQL})
+"""

@@ -397,9 +397,10 @@ def _whole_double_text_sql(x: str) -> str:
 
 # The six counter and flag features are whole numbers, so their text is that of
 # whole-number doubles.
+FEATURES_TEXT_SQL = f"""'[' || array_to_string(
+    list_transform(features, lambda f: {_whole_double_text_sql("CAST(f AS DOUBLE)")}), ',') || ']'"""
+
 VECTOR_TEXT_SQL = f"""
-SELECT id, lastseents,
-       '[' || array_to_string(list_transform(features, lambda f: {_whole_double_text_sql("CAST(f AS DOUBLE)")}), ',')
-       || ']' AS features_text
+SELECT id, lastseents, {FEATURES_TEXT_SQL} AS features_text
 FROM ({COUNTER_ROWS_SQL})
 """

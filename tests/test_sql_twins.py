@@ -61,6 +61,8 @@ PAIRS = [
     (ingest.ingest_dump_lines, ingest.INGEST_DUMP_LINES_SQL),
     (ingest.union_dump_shards, ingest.UNION_DUMP_SHARDS_SQL),
     (ingest.merge_rescraped_posts, ingest.MERGE_RESCRAPED_POSTS_SQL),
+    (ingest.export_posts_csv, ingest.EXPORT_POSTS_CSV_SQL),
+    (ingest.export_predictions_csv, ingest.EXPORT_PREDICTIONS_CSV_SQL),
     (topics.top_hashtags, topics.TOP_HASHTAGS_SQL),
     (topics.hashtag_engagement, topics.HASHTAG_ENGAGEMENT_SQL),
     (topics.domain_engagement, topics.DOMAIN_ENGAGEMENT_SQL),
