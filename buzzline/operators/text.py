@@ -128,6 +128,69 @@ def word_rarity(df: DataFrame, text: str, num_features: int = 1 << 18) -> DataFr
                     F.log((F.col("_n") + 1) / (F.col("doc_freq") + 1)).alias("weight")))
 
 
+# Lexicons up to this many words are written into the plan as map constants, so
+# scoring a text is a per-row expression; larger ones are joined.
+LEXICON_INLINE_MAX = 10_000
+
+
+def lexicon_maps(lexicon: DataFrame, max_words: int = LEXICON_INLINE_MAX):
+    """(polarity map, modifier-kind map, modifier-value map) as Column constants, or
+    None when the lexicon has more than ``max_words`` rows.  Only a size-checked
+    lexicon reaches the driver."""
+    if lexicon.limit(max_words + 1).count() > max_words:
+        return None
+    value_type = lexicon.schema["value"].dataType.simpleString()
+    rows = lexicon.select("word", "kind", "value").collect()
+
+    def as_map(pairs, cast):
+        flat = [c for k, v in pairs for c in (F.lit(k), F.lit(v).cast(cast))]
+        return F.create_map(*flat) if flat else F.create_map().cast(f"map<string,{cast}>")
+
+    polarity = as_map([(r.word, r.value) for r in rows if r.kind == "polarity"], value_type)
+    kinds = as_map([(r.word, r.kind) for r in rows if r.kind != "polarity"], "string")
+    values = as_map([(r.word, r.value) for r in rows if r.kind != "polarity"], value_type)
+    return polarity, kinds, values
+
+
+def sentiment_of(text: Column | str, maps) -> Column:
+    """The lexicon polarity of a text as one per-row expression (see :func:`sentiment`)."""
+    polarity, kinds, values = maps
+    c = F.col(text) if isinstance(text, str) else text
+    ws = words(F.coalesce(c, F.lit("")))
+
+    def contribution(w: Column, i: Column) -> Column:
+        p1 = F.when(i >= 1, F.get(ws, i - 1))
+        p2 = F.when(i >= 2, F.get(ws, i - 2))
+        v = F.element_at(polarity, w)
+        k1, v1 = F.element_at(kinds, p1), F.element_at(values, p1)
+        v2 = F.when(F.element_at(kinds, p2) == "negator", F.element_at(values, p2))
+        intensified = F.when(k1 == "intensifier", F.least(F.lit(1), F.greatest(F.lit(-1), v * v1)))
+        value = F.coalesce(intensified, v)
+        negation = F.when(k1 == "negator", v1).when(k1 == "intensifier", v2)
+        return F.when(v.isNotNull(), F.when(negation.isNotNull(), value * negation).otherwise(value))
+
+    hits = F.filter(F.transform(ws, contribution), lambda x: x.isNotNull())
+    total = F.aggregate(hits, F.lit(0).cast("decimal(38,18)"), lambda acc, x: (acc + x).cast("decimal(38,18)"))
+    mean = F.when(F.size(hits) > 0, total / F.size(hits)).otherwise(F.lit(0))
+    return mean.cast("float")
+
+
+def add_sentiment(df: DataFrame, text: str, lexicon: DataFrame, out: str = "sentiment_score") -> DataFrame:
+    """``df`` with the lexicon polarity of ``text`` appended as ``out``.
+
+    With a small lexicon the score is a narrow per-row expression: no join, no
+    shuffle, and so no skew however many rows share one text.  Otherwise the
+    distinct texts are scored by :func:`sentiment` and joined back.
+    """
+    maps = lexicon_maps(lexicon)
+    if maps is not None:
+        return df.withColumn(out, sentiment_of(text, maps))
+    key = f"_{out}_text"
+    keyed = df.withColumn(key, F.coalesce(F.col(text), F.lit("")))
+    scores = sentiment(keyed.select(F.col(key)).distinct(), key, lexicon, out)
+    return keyed.join(scores, key, "left").drop(key)
+
+
 def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sentiment_score") -> DataFrame:
     """Lexicon polarity of each row's text in [-1, 1], appended as ``out`` (float).
 
@@ -165,7 +228,9 @@ def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sent
     negation = (F.when(F.col("_k1") == "negator", F.col("_v1"))
                 .when(F.col("_k1") == "intensifier", F.col("_v2")))
     contribution = F.when(negation.isNotNull(), value * negation).otherwise(value)
-    scores = hits.groupBy(text).agg(F.avg(contribution).alias("_s"))
+    # Mean in decimals with 18 places, as :func:`sentiment_of` computes it.
+    total = F.sum(contribution.cast("decimal(38,18)")).cast("decimal(38,18)")
+    scores = hits.groupBy(text).agg((total / F.count(contribution).cast("int")).alias("_s"))
     return (bodies.join(scores, text, "left")
             .withColumn(out, F.coalesce(F.col("_s"), F.lit(0)).cast("float"))
             .drop("_s"))

@@ -19,11 +19,11 @@ from buzzline.operators.features import apply_index, assemble, label_index
 from buzzline.operators.lookup import broadcast_if_small
 from buzzline.operators.profile import histogram
 from buzzline.operators.reshape import flatten
-from buzzline.operators.text import significance
+from buzzline.operators.text import add_sentiment, significance
 from buzzline.plans.profile import histogram_sql
 from buzzline.plans.posts import FLAT_ROWS_SQL, INDEX_CATEGORIES_SQL, category_dictionary, kept_records
 from buzzline.plans.text import (BODY_SENTIMENT_SQL, HASHTAG_SIGNIFICANCE_SQL, TOKEN_PARTS_SQL, TOKENS_SQL,
-                                 body_sentiment, hashtag_scores, term_bucket_sql)
+                                 hashtag_scores, term_bucket_sql)
 from buzzline.session import cut_lineage
 from buzzline.sources import csv_io, tables
 
@@ -64,7 +64,9 @@ def prepare(dump: DataFrame, lexicon: DataFrame) -> PreparedPosts:
     3. Rows lacking impressions or reposts go; the rest are made distinct and keep
        the least id as ``post_key``.  Distinct runs on cleaned link values and raw
        bodies, which is the same as on their codes and sentiment (one-to-one or
-       functions of them), so codes and sentiment are joined onto fewer rows.
+       functions of them), so codes and sentiment are added to fewer rows.  With
+       a small lexicon, sentiment is a per-row expression: body text is never
+       shuffled for it.
     4. Body TF-IDF is fitted over the distinct rows, and upvotes are binned.
 
     The category dictionary, the hashtag scores and the distinct rows are saved in
@@ -94,9 +96,7 @@ def prepare(dump: DataFrame, lexicon: DataFrame) -> PreparedPosts:
     distinct = apply_index(distinct, categories.where(F.col("field") == "mime"), "_mime", "mime_index")
     distinct = apply_index(distinct, categories.where(F.col("field") == "domain"), "_domain", "domain_index")
 
-    keyed = distinct.withColumn("_body", F.coalesce(F.col("body"), F.lit("")))
-    moods = body_sentiment(keyed.select(F.col("_body").alias("body")), lexicon)
-    keyed = keyed.join(moods.withColumnRenamed("body", "_body"), "_body", "left").drop("_body")
+    keyed = add_sentiment(distinct, "body", lexicon)
     # The body IDF is fitted over these rows and then applied to them: saving them
     # once lets the fit and the scoring read the same rows instead of both redoing
     # the flattening, the joins and the distinct.
