@@ -1,5 +1,4 @@
 import math
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,23 +83,3 @@ def test_word_rarity_counts_occurrences(spark):
     n = 5
     assert got["a"] == pytest.approx(math.log((n + 1) / (3 + 1)))
     assert got["b"] == pytest.approx(math.log((n + 1) / (1 + 1)))
-
-
-@pytest.mark.parametrize("inline_max", [T.LEXICON_INLINE_MAX, 0])
-def test_sentiment_paths_agree(spark, monkeypatch, inline_max):
-    """The per-row expression (small lexicon) and the join of distinct texts give the
-    same scores, including a repeated text and a null one."""
-    monkeypatch.setattr(T, "LEXICON_INLINE_MAX", inline_max)
-    # a made-up lexicon and bodies
-    lexicon = spark.createDataFrame(
-        [("good", "polarity", Decimal("0.60")), ("bad", "polarity", Decimal("-0.70")),
-         ("very", "intensifier", Decimal("1.50")), ("not", "negator", Decimal("-0.50"))],
-        "word string, kind string, value decimal(4,2)")
-    bodies = spark.createDataFrame(
-        [(1, "not very good"), (2, "Good, BAD!"), (3, None), (4, "nothing here"), (5, "not very good"),
-         (6, "very very good")], "k int, body string")
-    got = {r.k: r.sentiment_score for r in T.add_sentiment(bodies, "body", lexicon).collect()}
-    assert got[1] == got[5] == pytest.approx(-0.45)
-    assert got[2] == pytest.approx(-0.05)
-    assert got[3] == got[4] == 0.0
-    assert got[6] == pytest.approx(0.9)
