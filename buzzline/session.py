@@ -7,9 +7,12 @@ for command-line use and tests, and for the one place where lineage must be cut.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_saved: list[str] = []
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app: str = "buzzline", driver_memory: str = "8g") -> SparkSession:
@@ -58,3 +61,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_rows(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into the shared checkpoint folder and return a reader of it.
+
+    For rows that several later steps read: each reads only the columns it needs, and
+    a lost executor costs a reread, not a recomputation.  ``remove_saved_rows`` deletes
+    the copies once no result needs them.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    _saved.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_saved_rows(spark: SparkSession) -> int:
+    """Delete every copy that ``save_rows`` made in this process; returns how many."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _saved:
+        path = jvm.org.apache.hadoop.fs.Path(_saved.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
