@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzline.llm.words import mix, pieces, run_hashes, split_words
+from buzzline.llm.words import mix, packed_texts, pieces, run_hashes, split_words, unpack
 from buzzline.session import save_rows
 from buzzline.sources.tables import read_table
 
@@ -73,28 +73,6 @@ def window_paths(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         walk, f"node long, path long, doc_id {doc_type}, start int, windows int")
 
 
-def _packed_texts(docs: DataFrame) -> DataFrame:
-    """Documents with their texts compressed, to halve what a join moves."""
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=1)
-        for batch in batches:
-            texts = [(text.as_buffer() if text.is_valid else pa.py_buffer(b"")) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([text.size for text in texts], pa.int64()),
-                 pa.array([codec.compress(text, asbytes=True) if text.size else b"" for text in texts], pa.binary())],
-                ["doc_id", "size", "packed"])
-
-    return docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {doc_type}, size long, packed binary")
-
-
-def _unpack(batch: pa.RecordBatch) -> Iterator[bytes]:
-    codec = pa.Codec("zstd")
-    for size, packed in zip(batch.column("size").to_pylist(), batch.column("packed")):
-        yield codec.decompress(packed.as_buffer(), size, asbytes=True) if size else b""
-
-
 def _single_windows(texts: DataFrame, opened: DataFrame, window: int) -> DataFrame:
     """One row for each window of the opened paths: window (hash), doc_id, start."""
     doc_type = texts.schema["doc_id"].dataType.simpleString()
@@ -102,7 +80,7 @@ def _single_windows(texts: DataFrame, opened: DataFrame, window: int) -> DataFra
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch.column("spans").to_pylist()
-            for i, raw in enumerate(_unpack(batch)):
+            for i, raw in enumerate(unpack(batch)):
                 words = split_words(pa.array([raw], pa.binary()).cast(pa.string()))
                 start = np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in spans[i]])
                 start = start[start + window <= len(words.hashes)]
@@ -143,12 +121,12 @@ def drop_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     without a doc_id lose nothing.  Other columns are ignored.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = _packed_texts(docs)
+    texts = packed_texts(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, removed = [], [], []
-            for raw, spans in zip(_unpack(batch), batch.column("spans")):
+            for raw, spans in zip(unpack(batch), batch.column("spans")):
                 words = raw.split()
                 total.append(len(words))
                 if spans.is_valid:

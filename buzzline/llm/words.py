@@ -12,9 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-#: Bytes of text worked on at once; a longer text is one piece of its own.
+#: Bytes and texts worked on at once; a longer text is one piece of its own.
 PIECE_BYTES = 1 << 20
+PIECE_TEXTS = 4096
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -68,7 +70,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     at = 0
     while at < len(texts):
         end = int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, "right")) - 1
-        end = min(max(end, at + 1), len(texts))
+        end = min(max(end, at + 1), at + PIECE_TEXTS, len(texts))
         yield at, texts.slice(at, end - at)
         at = end
 
@@ -98,3 +100,26 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     hashes = run_hashes((_LOWER_CODES if lower else _CODES)[data], starts, ends)
     return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """Documents with their texts compressed, to halve what a join moves."""
+    doc_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=1)
+        for batch in batches:
+            texts = [(text.as_buffer() if text.is_valid else pa.py_buffer(b"")) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([text.size for text in texts], pa.int64()),
+                 pa.array([codec.compress(text, asbytes=True) if text.size else b"" for text in texts], pa.binary())],
+                ["doc_id", "size", "packed"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {doc_type}, size long, packed binary")
+
+
+def unpack(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The texts of a batch of ``packed_texts``, as UTF-8."""
+    codec = pa.Codec("zstd")
+    for size, packed in zip(batch.column("size").to_pylist(), batch.column("packed")):
+        yield codec.decompress(packed.as_buffer(), size, asbytes=True) if size else b""
