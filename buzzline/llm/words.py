@@ -18,8 +18,14 @@ from pyspark.sql import DataFrame
 PIECE_BYTES = 1 << 20
 PIECE_TEXTS = 4096
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: For every byte, which kind of run it belongs to; 0 separates runs.
+WORDS = np.ones(256, np.uint8)
+WORDS[[9, 10, 11, 12, 13, 32]] = 0
+LETTERS = np.zeros(256, np.uint8)
+LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+#: Letters, digits and other signs each form runs of their own.
+LETTERS_AND_SIGNS = WORDS * 3 - LETTERS
+LETTERS_AND_SIGNS[48:58] = 1
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
 _LOWER_CODES = _CODES.copy()
@@ -36,11 +42,21 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the runs values[starts:ends]; equal runs have equal hashes wherever they lie."""
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any run of the values follows."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power(pow(_BASE, -1, 2**64), len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_BASE, len(values) + 1)[starts])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs starts:ends of the values that ``sums`` was made of."""
+    return mix((sums[ends] - sums[starts]) * _power(_BASE, len(sums))[starts])
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs values[starts:ends]; equal runs have equal hashes wherever they lie."""
+    return hashes_between(running_sums(values), starts, ends)
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
@@ -52,9 +68,12 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of some texts: text i has words first[i] to first[i + 1]."""
+    """The words of some texts: text i has words first[i] to first[i + 1].
+
+    sums gives the hashes of parts of words."""
 
     data: np.ndarray
+    sums: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -81,25 +100,21 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return found.astype(np.int64)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of a column without nulls; lower folds A-Z to a-z in the hashes."""
+def split_words(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS) -> Words:
+    """Words of a column without nulls: runs of bytes of one kind.
+
+    lower folds A-Z to a-z in the hashes."""
     offsets = _offsets(texts)
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer if buffer is not None else b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    if not len(data):
-        none = np.zeros(0, np.int64)
-        return Words(data, none, none, np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64))
-    space = _SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    cut = edge[1:-1]
-    begins, stops = ~space, ~space
-    begins[1:] &= space[:-1] | cut
-    stops[:-1] &= space[1:] | cut
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = run_hashes((_LOWER_CODES if lower else _CODES)[data], starts, ends)
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
+    kind = kinds[data]
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = kind[1:] != kind[:-1]
+    cut[offsets] = True
+    starts, ends = np.flatnonzero(cut[:-1] & (kind > 0)), np.flatnonzero(cut[1:] & (kind > 0)) + 1
+    sums = running_sums((_LOWER_CODES if lower else _CODES)[data])
+    return Words(data, sums, starts, ends, np.searchsorted(starts, offsets), hashes_between(sums, starts, ends))
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
