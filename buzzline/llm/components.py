@@ -8,32 +8,34 @@ from pyspark.sql import functions as F
 from buzzline.session import save_rows
 
 
-def _to_smallest(pairs: DataFrame) -> DataFrame:
-    """pairs (a, b) with the smallest of a and all its b as ``low``."""
-    low = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return pairs.join(low, "a")
+def _point_to_smallest(links: DataFrame) -> DataFrame:
+    """Saved links (a, b), each with ``low``, the smallest of a and all that a links to."""
+    links = save_rows(links.distinct())
+    low = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return links.join(low, "a")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node points at one node that points nowhere."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where(
+        "out > 1 or out + into > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Smallest node each node can reach: (node, component), for all nodes of ``links``.
+    """Smallest node each linked node can reach: (node, component); a component's smallest
+    node itself has no row.
 
-    links has two columns of one orderable type; nulls and loops are ignored.  Rounds of
-    pointing neighbours at the smallest node seen so far halve the distances, so a few
-    rounds settle even long chains; every round's links are saved.
+    links has two columns of one orderable type; nulls and loops are ignored.  Each round
+    points larger neighbours, then smaller ones, at the smallest node seen so far; that
+    halves distances, so a few rounds settle even long chains.
     """
     a, b = links.columns
-    pairs = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
-    before = None
-    while True:
-        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        smaller = _to_smallest(larger.where("a > b").distinct())
-        pairs = save_rows(smaller.select(F.col("a"), F.col("low").alias("b"))
-                          .union(smaller.select(F.col("b").alias("a"), F.col("low").alias("b")))
+    pairs = save_rows(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct())
+    while not _settled(pairs):
+        around = _point_to_smallest(pairs.union(pairs.select("b", "a")))
+        below = _point_to_smallest(around.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        pairs = save_rows(below.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
                           .where("a > b").distinct())
-        after = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == before:
-            break
-        before = after
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -80,12 +80,14 @@ def gram_sketches(docs: DataFrame, size: int, threshold: int) -> DataFrame:
 
 
 def _families(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Sets that share keys, directly or through others: node (a set_id), component."""
+    """Sets that share keys, directly or through others: set_id, family (its smallest set_id)."""
     keys = (sketches.join(distinct.select("doc_id"), "doc_id", "left_semi").where("set_id is not null")
             .select("set_id", F.explode("keys").alias("key")))
     shared = (keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
               .where("low < high").select("key", "low"))
-    return connected_components(keys.join(shared, "key").select("set_id", "low").distinct())
+    links = connected_components(keys.join(shared, "key").select("set_id", "low").distinct())
+    return links.select(F.col("node").alias("set_id"), F.col("component").alias("family")).union(
+        links.select("component", "component").distinct())
 
 
 def _member_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
@@ -121,7 +123,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(blocks: DataFrame, threshold: int) -> DataFrame:
-    """Links that join the similar sets of each block (family, left, right), as few as do."""
+    """For each set of a block (family, left, right) that is similar to smaller ones of
+    the block, directly or through others, the smallest of them: set_id, component."""
 
     def compare(table: pa.Table) -> pa.Table:
         ids, at = np.unique(table.column("set_id").to_numpy(), return_index=True)
@@ -137,39 +140,41 @@ def _links(blocks: DataFrame, threshold: int) -> DataFrame:
                 break
             group = lower
         linked = group != np.arange(len(ids))
-        return pa.table({"a": ids[linked], "b": ids[group[linked]]})
+        return pa.table({"set_id": ids[linked], "component": ids[group[linked]]})
 
-    return blocks.groupBy("family", "left", "right").applyInArrow(compare, "a long, b long")
+    return blocks.groupBy("family", "left", "right").applyInArrow(compare, "set_id long, component long")
 
 
 def _similar_sets(sets: DataFrame, threshold: int) -> DataFrame:
-    """Sets joined by links, directly or through others: node (a set_id), component.
-
-    Every family is first compared with its first block.  Only a family of several blocks
-    needs more: there, sets outside its largest group so far meet all others, in blocks."""
+    """Sets joined by links, directly or through others: set_id, component (a set_id; the
+    component's own set has no row)."""
     sizes = sets.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     placed = sets.join(sizes, "family").withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    first = placed.withColumn("left", F.lit(0)).select(
-        "*", F.explode(F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1))
-                       .otherwise(F.array("block"))).alias("right"))
-    links = save_rows(_links(first.select("family", "left", "right", "set_id", "grams"), threshold))
+    small = _links(placed.where("blocks = 1").withColumn("left", F.lit(0)).withColumn("right", F.lit(0)), threshold)
     large = placed.where("blocks > 1")
-    if large.isEmpty():
-        return connected_components(links)
+    return small if large.isEmpty() else small.union(_large_families(save_rows(large), threshold))
+
+
+def _large_families(sets: DataFrame, threshold: int) -> DataFrame:
+    """The same for families of several blocks.  All blocks are first compared with one;
+    then the sets outside the largest component so far meet all others."""
+    columns = ["family", "left", "right", "set_id", "grams"]
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = sets.withColumn("left", F.lit(0)).select(
+        "*", F.explode(F.when(F.col("block") == 0, every).otherwise(F.array("block"))).alias("right"))
+    links = save_rows(_links(first.select(*columns), threshold))
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
-    large = large.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    largest = (large.groupBy("family", "component").agg(F.count("*").alias("n"))
+    grouped = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    largest = (grouped.groupBy("family", "component").agg(F.count("*").alias("n"))
                .groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
-    open_sets = large.join(largest, "family").where("component <> largest")
-    open_blocks = open_sets.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("open_blocks"))
-    open_sets = open_sets.join(open_blocks, "family").withColumn("left", F.pmod(F.hash("set_id"), "open_blocks"))
-    columns = ["family", "left", "right", "set_id", "grams"]
-    pairs = open_sets.select("*", every.alias("right")).select(*columns).union(
-        large.join(open_blocks, "family").withColumn("right", F.col("block"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("open_blocks") - 1)).alias("left")).select(*columns))
-    return connected_components(links.union(_links(pairs, threshold)))
+    rest = save_rows(grouped.join(largest, "family").where("component <> largest").drop("component", "largest"))
+    counts = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("open"))
+    blocks = (rest.join(counts, "family").withColumn("left", F.pmod(F.hash("set_id"), "open"))
+              .select("*", F.explode(every).alias("right")).select(*columns)
+              .union(sets.join(counts, "family").withColumnRenamed("block", "right")
+                     .select("*", F.explode(F.sequence(F.lit(0), F.col("open") - 1)).alias("left")).select(*columns)))
+    return connected_components(links.union(_links(blocks, threshold))).withColumnRenamed("node", "set_id")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
@@ -182,11 +187,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
     """
     sketches = save_rows(gram_sketches(docs, size, threshold))
     distinct = sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    families = save_rows(_families(sketches, distinct))
-    members = distinct.join(families, distinct.set_id == families.node).select(
-        "doc_id", "set_id", F.col("component").alias("family"))
-    similar = _similar_sets(save_rows(_member_sets(docs, members, size)), threshold)
-    classes = (distinct.join(similar, distinct.set_id == similar.node, "left")
+    members = distinct.join(_families(sketches, distinct), "set_id")
+    similar = save_rows(_similar_sets(save_rows(_member_sets(docs, members, size)), threshold))
+    classes = (distinct.join(similar, "set_id", "left")
                .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("class")))
     smallest = classes.groupBy("class").agg(F.min("doc_id").alias("smallest"))
     return (sketches.select("doc_id", "n_shingles", "set_id")
