@@ -14,22 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzline.llm.corpus_tables import corpus_table
 from buzzline.llm.labelled import labelled_sample, remainder
 from buzzline.llm.words import LETTERS_AND_SIGNS, Words, pieces, split_words
-from buzzline.session import save_rows
 from buzzline.sources.tables import read_table
 
 BUCKETS = 4096
 SIZE = 64
 #: Places of a word's signature that hold +1 or -1; the others hold 0.
 SIGNATURE_PLACES = 4
-#: Parts of the vector table that are added up separately, and tables added up in one task.
-PARTS = 16
-FAN_IN = 64
 HIDDEN = 32
 EPOCHS = 40
 #: Share of the sample that calibrates the temperature.
@@ -55,43 +51,19 @@ def _read(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.flatnonzero(~last[1:])[:max(len(words.hashes) - 1, 0)]
 
 
-def _add_tables(tables: DataFrame) -> DataFrame:
-    """Add up tables (run, part, total) in rounds, FAN_IN tables at a time."""
-
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(value.as_buffer(), np.float64) for value in group.column("total"))
-        return pa.table({"run": group.column("run")[:1].cast(pa.int32()), "part": group.column("part")[:1].cast(pa.int32()),
-                         "total": pa.array([total.tobytes()], pa.binary())})
-
-    runs = (tables.agg(F.max("run")).first()[0] or 0) + 1
-    while runs > 1:
-        tables = tables.withColumn("run", F.expr(f"run div {FAN_IN}").cast("int")).groupBy("run", "part").applyInArrow(
-            add, "run int, part int, total binary")
-        runs = -(-runs // FAN_IN)
-    return tables
-
-
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """The vector of every bucket of words, from the neighbours in all texts."""
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(BUCKETS * SIZE)
-        for batch in batches:
-            for _, texts in pieces(batch.column("text")):
-                words, pair = _read(texts)
-                bucket = _bucket(words.hashes) * SIZE
-                for place in range(SIGNATURE_PLACES):
-                    position, sign = _signature(words.hashes, place)
-                    for word, neighbour in ((pair, pair + 1), (pair + 1, pair)):
-                        table += np.bincount(bucket[word] + position[neighbour], sign[neighbour], BUCKETS * SIZE)
-        run = np.full(PARTS, TaskContext.get().partitionId(), np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(run), pa.array(np.arange(PARTS, dtype=np.int32)),
-             pa.array([part.tobytes() for part in np.split(table, PARTS)], pa.binary())], ["run", "part", "total"])
-
-    tables = save_rows(docs.select("text").mapInArrow(index, "run int, part int, total binary"))
-    rows = sorted(_add_tables(tables).collect(), key=lambda r: r["part"])  # BUCKETS * SIZE numbers
-    vectors = np.concatenate([np.frombuffer(r["total"]) for r in rows]) if rows else np.zeros(BUCKETS * SIZE)
+    def index(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        for _, texts in pieces(batch.column("text")):
+            words, pair = _read(texts)
+            bucket = _bucket(words.hashes) * SIZE
+            for place in range(SIGNATURE_PLACES):
+                position, sign = _signature(words.hashes, place)
+                for word, neighbour in ((pair, pair + 1), (pair + 1, pair)):
+                    table += np.bincount(bucket[word] + position[neighbour], sign[neighbour], BUCKETS * SIZE)
+
+    vectors = corpus_table(docs.select("text"), BUCKETS * SIZE, index)
     vectors = vectors.reshape(BUCKETS, SIZE)
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
