@@ -220,6 +220,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         "doc_id", (1 / (1 + F.exp(-(intercept + heaviest * F.col("heaviest") + every * F.col("all_clauses"))))).alias("score"))
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, columns unchanged."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    return score_toxicity(rows, model).where(F.col("score") < threshold).select("doc_id.*")
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all ``documents``, learned from the labels outside the held-out quarter."""
     docs, held_out = read_table(spark, folder, "documents"), remainder("doc_id", 4) == 2
