@@ -26,6 +26,9 @@ BUCKETS = 4096
 SIZE = 64
 #: Places of a word's signature that hold +1 or -1; the others hold 0.
 SIGNATURE_PLACES = 4
+#: Words this far apart are bound in pairs; 2 sees past a full stop between them.
+DISTANCES = (1, 2)
+FEATURES = SIZE * (1 + len(DISTANCES))
 HIDDEN = 32
 EPOCHS = 40
 #: Share of the sample that calibrates the temperature.
@@ -69,18 +72,20 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def document_vectors(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Mean word vector and mean of bound neighbour pairs of each text; zeros without words."""
-    words, pair = _read(texts)
+    """Mean word vector and means of bound pairs of each text; zeros without words."""
+    words = split_words(texts, kinds=LETTERS_AND_SIGNS)
     document = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    out = np.zeros((len(texts), 2 * SIZE))
+    out = np.zeros((len(texts), FEATURES))
     uses = np.bincount(document * BUCKETS + _bucket(words.hashes), minlength=len(texts) * BUCKETS)
     out[:, :SIZE] = uses.reshape(len(texts), BUCKETS) @ vectors
     for place in range(SIGNATURE_PLACES):
         position, sign = _signature(words.hashes, place)
-        # Binding multiplies the signatures, the second one shifted to keep the order.
-        bound = (position[pair] - position[pair + 1]) % SIZE
-        out[:, SIZE:] += np.bincount(document[pair] * SIZE + bound, sign[pair] * sign[pair + 1],
-                                     len(texts) * SIZE).reshape(len(texts), SIZE)
+        for block, distance in enumerate(DISTANCES, 1):
+            left = np.flatnonzero(document[:-distance] == document[distance:])
+            # Binding multiplies the signatures, the second one shifted to keep the order.
+            bound = (position[left] - position[left + distance]) % SIZE
+            out[:, block * SIZE:(block + 1) * SIZE] += np.bincount(
+                document[left] * SIZE + bound, sign[left] * sign[left + distance], len(texts) * SIZE).reshape(len(texts), SIZE)
     return out / np.maximum(np.diff(words.first), 1)[:, None]
 
 
@@ -145,10 +150,10 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column) -> QualityModel:
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     rows = sorted(sample.select("doc_id", "label", "text").mapInArrow(
         describe, f"doc_id {doc_type}, label int, features binary").collect())  # at most MAX_LABELLED rows
-    features = np.array([np.frombuffer(r["features"], np.float32) for r in rows], np.float64).reshape(-1, 2 * SIZE)
+    features = np.array([np.frombuffer(r["features"], np.float32) for r in rows], np.float64).reshape(-1, FEATURES)
     if not rows:
-        return QualityModel(vectors, np.zeros(2 * SIZE), np.ones(2 * SIZE),
-                            [np.zeros((2 * SIZE, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)], 1.0)
+        return QualityModel(vectors, np.zeros(FEATURES), np.ones(FEATURES),
+                            [np.zeros((FEATURES, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)], 1.0)
     return fit_network(features, np.array([r["label"] for r in rows]).clip(0, 1), vectors)
 
 
