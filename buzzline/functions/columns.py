@@ -86,16 +86,13 @@ def array_text(c: Column | str) -> Column:
     return F.concat(F.lit("["), F.array_join(parts, ","), F.lit("]"))
 
 
-_SPARSE = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
-
-
 def vector_entries(c: Column | str) -> Column:
     """The stored entries of an ML vector as ``struct<type, size, indices, values>``.
 
     Read without densifying, so it is cheap for wide sparse vectors (a dense vector
     has null ``indices`` and all its values).
     """
-    return F.from_json(F.to_json(F.struct(_col(c).alias("v"))), _SPARSE)["v"]
+    return F.unwrap_udt(_col(c))
 
 
 def vector_sum(c: Column | str) -> Column:
@@ -106,4 +103,4 @@ def vector_sum(c: Column | str) -> Column:
 
 def first_index(c: Column | str) -> Column:
     """Index of the first stored entry of a sparse vector (null when it has none)."""
-    return F.element_at(vector_entries(c)["indices"], 1)
+    return F.get(vector_entries(c)["indices"], F.lit(0))

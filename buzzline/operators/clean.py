@@ -33,11 +33,6 @@ def filter_present(df: DataFrame, col: str = "hashtags", marker: str = "null") -
     return df.where(F.col(col) != F.lit(marker))
 
 
-def cast_columns(df: DataFrame, cols: Sequence[str], to: str = "float") -> DataFrame:
-    """Cast the named columns in one projection."""
-    return df.withColumns({c: F.col(c).cast(to) for c in cols})
-
-
 def deduplicate(df: DataFrame, key: str | None = None, key_alias: str | None = None) -> DataFrame:
     """Whole-row distinct.  With ``key``, rows equal in every other column merge and
     keep the least ``key`` (as ``key_alias``).  Nulls compare equal to nulls.

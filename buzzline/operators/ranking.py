@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzzline.operators.lookup import broadcast_if_small
 from buzzline.session import cut_lineage
 
 
@@ -53,7 +54,7 @@ def rank_in_groups(df: DataFrame, group: str, order_by: Sequence[Column | str],
     """
     indexed = row_index(df, [F.col(group), *_cols(order_by)], "_pos")
     starts = indexed.groupBy(group).agg(F.min("_pos").alias("_start"))
-    return (indexed.join(starts, group)
+    return (indexed.join(broadcast_if_small(starts), group)
             .withColumn(name, F.col("_pos") - F.col("_start") + F.lit(1))
             .drop("_pos", "_start"))
 

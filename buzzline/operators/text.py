@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, Tokenizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzline.functions.columns import first_index, vector_entries, vector_sum
@@ -128,6 +128,11 @@ def word_rarity(df: DataFrame, text: str, num_features: int = 1 << 18) -> DataFr
                     F.log((F.col("_n") + 1) / (F.col("doc_freq") + 1)).alias("weight")))
 
 
+def text_key(text: str) -> Column:
+    """128-bit hash that stands for a text (null as '') in joins and groupings."""
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+
+
 def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sentiment_score") -> DataFrame:
     """Lexicon polarity of each row's text in [-1, 1], appended as ``out`` (float).
 
@@ -137,11 +142,10 @@ def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sent
     multiplies it by the negator's value.  The score is the mean contribution, 0
     when there is none, summed in decimals so equal texts score identically.
 
-    ``bodies`` must hold distinct texts in ``text`` (nulls are read as '').  Word
-    positions are exploded, polarity words are kept by a broadcast join with the
-    lexicon (a dictionary of checked size), the two preceding words are looked up
-    the same way, and contributions are averaged per text.  Grouping by the text
-    reuses the partitioning of ``bodies`` when it is already distinct on it.
+    Texts may repeat, and nulls are read as ''.  Word positions are exploded, polarity
+    words are kept by a broadcast join with the lexicon (a dictionary of checked size),
+    the two preceding words are looked up the same way, and contributions are averaged
+    per text.  A 128-bit hash stands for the text in the grouping and the join.
     """
     lex = broadcast_if_small(lexicon.select("word", "kind", "value"))
     polarity = lex.where(F.col("kind") == "polarity").select(
@@ -151,9 +155,9 @@ def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sent
     before2 = lex.where(F.col("kind") == "negator").select(
         F.col("word").alias("_p2"), F.col("value").alias("_v2"))
     ws = words(F.coalesce(F.col(text), F.lit("")))
-    exploded = (bodies.select(text, ws.alias("_ws"))
-                .select(text, "_ws", F.posexplode("_ws").alias("_pos", "_w"))
-                .select(text, "_w",
+    exploded = (bodies.select(text_key(text).alias("_key"), ws.alias("_ws"))
+                .select("_key", "_ws", F.posexplode("_ws").alias("_pos", "_w"))
+                .select("_key", "_w",
                         F.when(F.col("_pos") >= 1, F.element_at("_ws", F.col("_pos"))).alias("_p1"),
                         F.when(F.col("_pos") >= 2, F.element_at("_ws", F.col("_pos") - 1)).alias("_p2")))
     hits = (exploded.join(polarity, "_w")
@@ -165,8 +169,8 @@ def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sent
     negation = (F.when(F.col("_k1") == "negator", F.col("_v1"))
                 .when(F.col("_k1") == "intensifier", F.col("_v2")))
     contribution = F.when(negation.isNotNull(), value * negation).otherwise(value)
-    scores = hits.groupBy(text).agg(F.avg(contribution).alias("_s"))
-    return (bodies.join(scores, text, "left")
+    scores = hits.groupBy("_key").agg(F.avg(contribution).alias("_s"))
+    return (bodies.withColumn("_key", text_key(text)).join(scores, "_key", "left")
             .withColumn(out, F.coalesce(F.col("_s"), F.lit(0)).cast("float"))
-            .drop("_s"))
+            .drop("_key", "_s"))
 

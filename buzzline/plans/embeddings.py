@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from buzzline.functions.text import words
 from buzzline.operators.lookup import broadcast_if_small
 from buzzline.operators.ranking import top_k
+from buzzline.operators.text import text_key
+from buzzline.session import checkpoint_dir
 from buzzline.sources import tables
 
 VECTOR_SIZE = 10
@@ -39,9 +43,30 @@ def vectors_of(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+def _inputs_state(dump: DataFrame) -> str:
+    """Name, size and time of change of every file behind ``dump``, as one hash."""
+    jvm, conf = dump.sparkSession.sparkContext._jvm, dump.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for name in sorted(dump.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        state.append((name, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr((state, VECTOR_SIZE, MIN_COUNT)).encode()).hexdigest()[:32]
+
+
 def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """10-dimensional embeddings of every word occurring at least five times."""
-    return vectors_of(fit_word2vec(tables.post_dump(spark, folder)))
+    """10-dimensional embeddings of every word occurring at least five times.
+
+    Training on several tasks does not repeat exactly, so the vectors are trained once
+    for the input files as they are, saved in the shared checkpoint folder, and read by
+    every job that needs them.
+    """
+    dump = tables.post_dump(spark, folder)
+    path = f"{checkpoint_dir(spark)}/word-vectors-{_inputs_state(dump)}"
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        vectors_of(fit_word2vec(dump)).write.mode("overwrite").parquet(path)
+    return spark.read.schema("word string, vector array<double>").parquet(path)
 
 
 def _norm(a):
@@ -75,27 +100,27 @@ def similar_words(spark: SparkSession, folder: str, probe: str = "shares", k: in
     return nearest_words(word_vectors(spark, folder), probe, k)
 
 
-def body_embeddings(bodies: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
-    """(body, embedding): the element-wise mean of the vectors of a body's words.
+def body_embeddings(rows: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
+    """``rows`` with ``embedding``, the element-wise mean of the vectors of the body's words.
 
-    ``bodies`` holds distinct texts (null read as '').  Every word occurrence
-    counts; words without a vector are skipped; no known word gives zeros.  Word
-    occurrences are joined to the vocabulary (broadcast when its size allows) and
-    averaged per body.
+    Every word occurrence counts; words without a vector are skipped; no known word, as
+    in an empty or null body, gives zeros.  A 128-bit hash stands for the body, so its
+    text is never a join key, and bodies without words take no part in the join.
     """
-    vocab = broadcast_if_small(vectors)
-    occ = bodies.select("body", F.explode(words("body")).alias("word"))
-    summed = (occ.join(vocab, "word")
-              .select("body", *[F.col("vector")[i].alias(f"_d{i}") for i in range(size)])
-              .groupBy("body").agg(*[F.avg(f"_d{i}").alias(f"_d{i}") for i in range(size)]))
-    emb = F.array(*[F.coalesce(F.col(f"_d{i}"), F.lit(0.0)) for i in range(size)])
-    return bodies.join(summed, "body", "left").select("body", emb.alias("embedding"))
+    keyed = rows.withColumn("_words", words(F.coalesce("body", F.lit("")))).withColumn("_key", text_key("body"))
+    spoken = keyed.where(F.size("_words") > 0)
+    bodies = spoken.groupBy("_key").agg(F.first("_words").alias("_words"))
+    dimensions = [f"_d{i}" for i in range(size)]
+    means = (bodies.select("_key", F.explode("_words").alias("word")).join(broadcast_if_small(vectors), "word")
+             .select("_key", *[F.col("vector")[i].alias(d) for i, d in enumerate(dimensions)])
+             .groupBy("_key").agg(*[F.avg(d).alias(d) for d in dimensions]))
+    embedding = F.array(*[F.coalesce(d, F.lit(0.0)) for d in dimensions])
+    zeros = F.array(*[F.lit(0.0)] * size)
+    return (spoken.join(means, "_key", "left").select(*rows.columns, embedding.alias("embedding"))
+            .union(keyed.where(F.size("_words") == 0).select(*rows.columns, zeros.alias("embedding"))))
 
 
 def embedding_post_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each dump record's body as the mean of its word vectors."""
-    dump = tables.post_dump(spark, folder)
-    vectors = vectors_of(fit_word2vec(dump))
-    rows = dump.select("id", "lastseents", F.coalesce(F.col("body"), F.lit("")).alias("body"))
-    per_body = body_embeddings(rows.select("body").distinct(), vectors)
-    return rows.join(per_body, "body").select("id", "lastseents", "embedding")
+    rows = tables.post_dump(spark, folder).select("id", "lastseents", "body")
+    return body_embeddings(rows, word_vectors(spark, folder)).select("id", "lastseents", "embedding")

@@ -145,10 +145,6 @@ def export_prediction_column(spark: SparkSession, folder: str, run_id: int | Non
     return csv_io.round_trip(rows, output, mode, name="prediction-column")
 
 
-def vector_text_rows(dump: DataFrame) -> DataFrame:
-    return counter_rows(dump).select("id", "lastseents", array_text("features").alias("features_text"))
-
-
 
 
 # A landed line is a valid post record when it is one JSON object with a non-empty

@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzline.functions.columns import bin_upvotes, clean_domain, clean_mimetype, encode_flag
+from buzzline.operators.clean import complete_rows
 from buzzline.operators.features import apply_index, assemble, label_index
 from buzzline.operators.lookup import broadcast_if_small
 from buzzline.operators.profile import histogram
 from buzzline.operators.reshape import flatten
-from buzzline.operators.text import significance
+from buzzline.operators.text import sentiment, significance
 from buzzline.plans.profile import histogram_sql
 from buzzline.plans.posts import FLAT_ROWS_SQL, INDEX_CATEGORIES_SQL, category_dictionary, kept_records
 from buzzline.plans.text import (BODY_SENTIMENT_SQL, HASHTAG_SIGNIFICANCE_SQL, TOKEN_PARTS_SQL, TOKENS_SQL,
-                                 body_sentiment, hashtag_scores, term_bucket_sql)
-from buzzline.session import cut_lineage
+                                 hashtag_scores, term_bucket_sql)
+from buzzline.session import save_rows
 from buzzline.sources import csv_io, tables
 
 PROCESSED_COLUMNS = ["post_key", "comments", "followers", "following", "impressions", "reposts",
@@ -53,6 +54,27 @@ class PreparedPosts:
     body_idf: IDFModel
 
 
+def distinct_rows(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct cleaned rows before codes and text scores, and the hashtag scores."""
+    cols = ["id", "body", "comments", "createdAtformatted", "followers", "following", "impressions",
+            "reposts", "sensitive", "upvotes", "verified"]
+    records = kept_records(dump.select(*cols, "hashtags", "urls"))
+    rows = (records
+            .select(*cols, F.explode_outer("hashtags").alias("_tag"), "urls")
+            .select(*cols, "_tag", F.explode_outer("urls").alias("_u"))
+            .select(*cols, "_tag", clean_domain(F.col("_u.domain")).alias("_domain"),
+                    clean_mimetype(F.col("_u.metadata.mimeType")).alias("_mime")))
+    tags = save_rows(hashtag_scores(dump))
+    tag_lookup = broadcast_if_small(tags.select(F.col("hashtag").alias("_tag"),
+                                                F.col("significance").alias("_sig")))
+    rows = (rows.join(tag_lookup, "_tag", "left")
+            .withColumn("hashtag_significance", F.coalesce(F.col("_sig"), F.lit(0.0)))
+            .where(F.col("impressions").isNotNull() & F.col("reposts").isNotNull())
+            .withColumn("verified", encode_flag("verified"))
+            .withColumn("sensitive", encode_flag("sensitive")))
+    return rows.groupBy(*_DISTINCT_ON).agg(F.min("id").alias("post_key")), tags
+
+
 def prepare(dump: DataFrame, lexicon: DataFrame) -> PreparedPosts:
     """Raw dump to processed table.
 
@@ -71,36 +93,16 @@ def prepare(dump: DataFrame, lexicon: DataFrame) -> PreparedPosts:
     the checkpoint folder, so the dump is flattened and deduplicated once however
     many fits read it.
     """
-    cols = ["id", "body", "comments", "createdAtformatted", "followers", "following", "impressions",
-            "reposts", "sensitive", "upvotes", "verified"]
-    records = kept_records(dump.select(*cols, "hashtags", "urls"))
-    rows = (records
-            .select(*cols, F.explode_outer("hashtags").alias("_tag"), "urls")
-            .select(*cols, "_tag", F.explode_outer("urls").alias("_u"))
-            .select(*cols, "_tag", clean_domain(F.col("_u.domain")).alias("_domain"),
-                    clean_mimetype(F.col("_u.metadata.mimeType")).alias("_mime")))
-
-    categories = cut_lineage(category_dictionary(dump))
-    tags = cut_lineage(hashtag_scores(dump))
-    tag_lookup = broadcast_if_small(tags.select(F.col("hashtag").alias("_tag"),
-                                                F.col("significance").alias("_sig")))
-    rows = (rows.join(tag_lookup, "_tag", "left")
-            .withColumn("hashtag_significance", F.coalesce(F.col("_sig"), F.lit(0.0)))
-            .where(F.col("impressions").isNotNull() & F.col("reposts").isNotNull())
-            .withColumn("verified", encode_flag("verified"))
-            .withColumn("sensitive", encode_flag("sensitive")))
-
-    distinct = rows.groupBy(*_DISTINCT_ON).agg(F.min("id").alias("post_key"))
+    categories = save_rows(category_dictionary(dump))
+    distinct, tags = distinct_rows(dump)
     distinct = apply_index(distinct, categories.where(F.col("field") == "mime"), "_mime", "mime_index")
     distinct = apply_index(distinct, categories.where(F.col("field") == "domain"), "_domain", "domain_index")
 
-    keyed = distinct.withColumn("_body", F.coalesce(F.col("body"), F.lit("")))
-    moods = body_sentiment(keyed.select(F.col("_body").alias("body")), lexicon)
-    keyed = keyed.join(moods.withColumnRenamed("body", "_body"), "_body", "left").drop("_body")
+    keyed = sentiment(save_rows(distinct), "body", lexicon, "sentiment_score")
     # The body IDF is fitted over these rows and then applied to them: saving them
     # once lets the fit and the scoring read the same rows instead of both redoing
     # the flattening, the joins and the distinct.
-    keyed = cut_lineage(keyed)
+    keyed = save_rows(keyed)
 
     scored, body_idf = significance(keyed, "body", "body_significance")
     processed = scored.withColumn("upvote_bin", bin_upvotes("upvotes")).select(*PROCESSED_COLUMNS)
@@ -126,7 +128,7 @@ def training_rows(processed: DataFrame) -> DataFrame:
     ``features`` packs the eleven features as 32-bit floats; ``label`` is the
     frequency rank of the upvote bin over the kept rows.
     """
-    complete = processed.na.drop(how="any")
+    complete = complete_rows(processed)
     labels = label_index(complete, "upvote_bin", "label").select("upvote_bin", "label")
     return (complete.join(F.broadcast(labels), "upvote_bin")
             .select("post_key", "upvote_bin", "label", assemble(FEATURES, "float").alias("features")))
@@ -153,8 +155,8 @@ def upvote_histogram_before_after(spark: SparkSession, folder: str, bins: int =
     sizes = [F.greatest(F.lit(1), F.coalesce(F.size(c), F.lit(0))) for c in ("hashtags", "links", "urls")]
     weighted = dump.select("upvotes", (sizes[0] * sizes[1] * sizes[2]).alias("_w"))
     before = histogram(weighted, "upvotes", bins, "_w").withColumn("stage", F.lit("before"))
-    processed = prepare(dump, tables.sentiment_lexicon(spark, folder)).processed
-    after = histogram(processed.select("upvote_bin"), "upvote_bin", bins).withColumn("stage", F.lit("after"))
+    distinct, _ = distinct_rows(dump)
+    after = histogram(distinct.select(bin_upvotes("upvotes").alias("upvote_bin")), "upvote_bin", bins).withColumn("stage", F.lit("after"))
     return before.unionByName(after).select("stage", "bin", "lower", "upper", "count")
 
 

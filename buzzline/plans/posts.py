@@ -9,6 +9,8 @@ fraction of the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,8 +154,9 @@ def upvote_bins(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- counter features
 
-def counter_rows(dump: DataFrame) -> DataFrame:
-    """Model-ready post rows from the raw counters: six float features and the bin."""
+def counter_rows(dump: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Model-ready post rows from the raw counters: six float features and the bin,
+    and the columns named in ``keep``."""
     rows = kept_records(only_posts(dump))
     rows = rows.where(F.col("followers").isNotNull() & F.col("following").isNotNull()
                       & F.col("impressions").isNotNull() & F.col("reposts").isNotNull())
@@ -161,7 +164,7 @@ def counter_rows(dump: DataFrame) -> DataFrame:
     features = assemble(["comments", "followers", "following", "impressions", "reposts",
                          encode_flag("verified")])
     return rows.select("id", "lastseents", features.alias("features"), "upvote_bin",
-                       F.col("upvote_bin").cast("double").alias("label_bin"))
+                       F.col("upvote_bin").cast("double").alias("label_bin"), *keep)
 
 
 def counter_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,8 +125,8 @@ def sentiment_by_bin(spark: SparkSession, folder: str) -> DataFrame:
     rows = (only_posts(dump)
             .select(F.coalesce(F.col("body"), F.lit("")).alias("body"), bin_upvotes("upvotes").alias("upvote_bin"))
             .where(F.col("upvote_bin").isNotNull()))
-    scores = body_sentiment(rows, tables.sentiment_lexicon(spark, folder))
-    return (rows.join(scores, "body").groupBy("upvote_bin")
+    scored = T.sentiment(rows, "body", tables.sentiment_lexicon(spark, folder), "sentiment_score")
+    return (scored.groupBy("upvote_bin")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("sentiment_score").alias("avg_sentiment")))
 
 

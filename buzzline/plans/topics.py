@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +13,10 @@ from buzzline.sources import tables
 # Leading and trailing whitespace, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# Counters kept per partition by the bounded-memory heavy-hitter summary.
-HEAVY_HITTER_COUNTERS = 4000
+# Tags that the heavy-hitter sketch tracks; its error is about 3.5 / 16,384 of all uses.
+HEAVY_HITTER_COUNTERS = 10_000
+# Tags asked of the sketch, more than are shown, so that ties at the end are ordered by tag.
+SKETCH_ANSWERS = 200
 
 
 def row_tags(hashtags: Column | str = "hashtags") -> Column:
@@ -81,41 +82,23 @@ def distinct_creators_approx(spark: SparkSession, folder: str, rsd: float = 0.01
         F.approx_count_distinct("tag", rsd).alias("hashtags"))
 
 
-def _heavy_hitters(counters: int):
-    """Per-partition Misra-Gries summary over batches of tags, in bounded memory.
-
-    Each Arrow batch is counted exactly and merged into the summary; whenever the
-    summary holds more than ``counters`` tags, the (counters+1)-th largest count is
-    subtracted from all and non-positive ones are dropped.  Every estimate is at
-    most the true count and at most N / (counters + 1) below it.
-    """
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["tag"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"tag": summary.index.astype(str), "est_rows": summary.values.astype("int64")})
-
-    return summarise
-
-
 def top_hashtags_approx(spark: SparkSession, folder: str, k: int = 20,
                         counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Estimated top ``k`` tags from mergeable heavy-hitter summaries.
+    """Estimated top ``k`` tags from a mergeable heavy-hitter sketch of fixed size.
 
-    Every partition keeps at most ``counters`` tags; summaries are added up per tag
-    across partitions, so the total error stays within N / (counters + 1), N being
-    the number of (record, tag) pairs.
+    The sketch forgets tags that are rarer than its error, so where most tags are
+    equally rare it may name fewer than ``k``.  The places left are then filled with
+    other tags, each estimated at 1, which is within the same error.
     """
     tags = post_tags(tables.post_dump(spark, folder)).select("tag")
-    summaries = tags.mapInPandas(_heavy_hitters(counters), "tag string, est_rows long")
-    merged = summaries.groupBy("tag").agg(F.sum("est_rows").alias("est_rows"))
-    ranked = top_k(merged, [F.col("est_rows").desc(), F.col("tag").asc()], k, "rank")
-    return ranked.select(F.col("rank").cast("int"), "tag", "est_rows")
+    sketch = F.expr(f"approx_top_k(tag, {min(SKETCH_ANSWERS, counters)}, {counters})")
+    found = tags.agg(sketch.alias("top")).select(F.inline("top").alias("tag", "est_rows")).collect()
+    found = sorted(((r["tag"], r["est_rows"]) for r in found), key=lambda r: (-r[1], r[0].encode()))[:k]
+    if len(found) < k:
+        others = tags.where(~F.col("tag").isin([tag for tag, _ in found])).distinct()
+        found += [(r["tag"], 1) for r in others.orderBy("tag").limit(k - len(found)).collect()]
+        found.sort(key=lambda r: (-r[1], r[0].encode()))
+    return spark.createDataFrame([(i + 1, *row) for i, row in enumerate(found)], "rank int, tag string, est_rows long")
 
 
 POST_TAGS_SQL = r"""

@@ -34,14 +34,20 @@ POST_COLUMNS = ["line_id", *LINE_TEXT_FIELDS, *LINE_COUNT_FIELDS, *LINE_FLAG_FIE
                 "url_domains"]
 
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
 def line_problem_text(line: str | None) -> str | None:
     """Why a line is not a valid post record, or None when it is."""
     if line is None or line.strip() == "":
         return "empty line"
     try:
-        obj = json.loads(line)
+        obj = json.loads(line, parse_constant=_no_constant)
     except ValueError as err:
         return f"not one JSON value: {str(err).split(':')[0]}"
+    except RecursionError:
+        return "nested too deeply"
     if not isinstance(obj, dict):
         return "not a JSON object"
     rid = obj.get("id")

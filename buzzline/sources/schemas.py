@@ -79,7 +79,6 @@ LINE_FIELDS = [
     "lastseents", "upvotes", "comments", "impressions", "reposts", "followers", "following",
     "verified", "sensitive", "hashtags", "urls",
 ]
-LINE_RAW = T.StructType([T.StructField(name, T.StringType()) for name in LINE_FIELDS])
 
 LINE_TEXT_FIELDS = ["id", "creator", "username", "datatype", "body", "createdAt",
                     "createdAtformatted", "lastseents"]

@@ -7,9 +7,8 @@ restart neither loses nor repeats lines:
 * outputs of a micro-batch are written under that batch's id and replaced when
   the batch is retried, so a replay after a crash leaves one copy;
 * the running bin counts live in Spark's checkpointed state store;
-* the current-posts table is upserted by id into a new version per batch, built
-  from the previous version and the batch's lines with a max per id, which gives
-  the same table however often a batch is applied.
+* the current-posts table keeps each batch's newest state per post, and readers take
+  the greatest per id, which gives the same table however often a batch is applied.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from buzzline.sources.schemas import DUMP_LINES
 
 STATE_COLUMNS = ["id", "lastseents", "_is_line", "_line_id", "upvotes", "comments", "impressions",
                  "reposts", "source"]
+# Batches after which the current-posts table is written as one again.
+COMPACT_EVERY = 50
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,7 +75,8 @@ def start_bin_counts(lines: DataFrame, counts_path: str, checkpoint: str,
     return _run(writer, checkpoint, available_now)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _written(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """Numbers of the complete folders ``<kind>=<number>`` under ``path``."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -82,42 +84,44 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
         return []
     out = []
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+        name, _, number = status.getPath().getName().partition("=")
+        if name == kind and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(number))
     return sorted(out)
 
 
-def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of the current-posts table (older than ``before``)."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
+def read_current(spark: SparkSession, path: str, up_to: int | None = None) -> DataFrame | None:
+    """The current state of every post: the greatest over the newest compacted table and
+    the batches after it (up to batch ``up_to``)."""
+    bases = [n for n in _written(spark, path, "base") if up_to is None or n < up_to]
+    since = bases[-1] if bases else None
+    batches = [n for n in _written(spark, path, "batch") if (since is None or n > since) and (up_to is None or n <= up_to)]
+    folders = [f"{path}/base={n}" for n in bases[-1:]] + [f"{path}/batch={n}" for n in batches]
+    if not folders:
         return None
-    return spark.read.parquet(f"{path}/v={versions[-1]}")
+    return current_states(spark.read.parquet(*folders).select(*STATE_COLUMNS)).select(*STATE_COLUMNS)
 
 
 def seed_current(dump: DataFrame, path: str) -> None:
-    """Version -1 of the current-posts table: the newest dump state of every post."""
-    spark = dump.sparkSession
-    if -1 in _versions(spark, path):
-        return
-    current_states(candidates(dump, None)).select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{path}/v=-1")
+    """Batch -1 of the current-posts table: the newest dump state of every post."""
+    if -1 not in _written(dump.sparkSession, path, "batch"):
+        current_states(candidates(dump, None)).select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{path}/batch=-1")
 
 
 def start_current_posts(lines: DataFrame, current_path: str, quarantine_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Upsert each batch of valid post lines into the current-posts table by id."""
+                        available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Upsert each batch of valid post lines into the current-posts table by id.
+
+    A batch writes only its own newest state per post; every ``compact_every`` batches
+    the table is written anew as one, so that readers have few folders to merge."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         valid, bad = split_lines(batch)
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        previous = read_current(spark, current_path, before=batch_id)
-        merged = candidates(None, valid).select(*STATE_COLUMNS)
-        if previous is not None:
-            merged = previous.select(*STATE_COLUMNS).unionByName(merged)
-        current_states(merged).select(*STATE_COLUMNS).write.mode("overwrite").parquet(
-            f"{current_path}/v={batch_id}")
+        current_states(candidates(None, valid)).select(*STATE_COLUMNS).write.mode("overwrite").parquet(
+            f"{current_path}/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            read_current(batch.sparkSession, current_path, up_to=batch_id).write.mode("overwrite").parquet(
+                f"{current_path}/base={batch_id}")
 
     return _run(lines.writeStream.foreachBatch(write_batch), checkpoint, available_now)

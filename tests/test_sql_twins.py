@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from buzzline.plans import evaluate, ingest, pipeline, posts, profile, text, topics
+from buzzline.plans import evaluate, factors, ingest, pipeline, posts, profile, text, topics
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -63,6 +63,8 @@ PAIRS = [
     (ingest.merge_rescraped_posts, ingest.MERGE_RESCRAPED_POSTS_SQL),
     (ingest.export_posts_csv, ingest.EXPORT_POSTS_CSV_SQL),
     (ingest.export_predictions_csv, ingest.EXPORT_PREDICTIONS_CSV_SQL),
+    (factors.popular_post_words, factors.POPULAR_POST_WORDS_SQL),
+    (factors.author_history_features, factors.AUTHOR_HISTORY_SQL),
     (topics.top_hashtags, topics.TOP_HASHTAGS_SQL),
     (topics.hashtag_engagement, topics.HASHTAG_ENGAGEMENT_SQL),
     (topics.domain_engagement, topics.DOMAIN_ENGAGEMENT_SQL),

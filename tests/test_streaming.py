@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from buzzline.functions.columns import bin_upvotes
+from buzzline.plans.ingest import merge_rescraped
+from buzzline.sources import tables
 from buzzline.sources.dump_lines import split_lines
 from buzzline.sources.schemas import DUMP_LINES
 from buzzline.streaming import lines as S
@@ -73,3 +75,24 @@ def test_bin_counts_restart(spark):
     got = spark.read.parquet(counts)
     assert sorted(map(tuple, got.select("upvote_bin", "count").collect())) == \
         sorted(map(tuple, expected.collect()))
+
+
+def test_current_posts_restart_replay_and_compaction(spark, sf001):
+    ws = tempfile.mkdtemp(prefix="stream-")
+    landing, current, bad, ckpt = (os.path.join(ws, d) for d in ("landing", "current", "bad", "ckpt"))
+    dump = tables.post_dump(spark, sf001).where(F.col("id").startswith("0"))
+    seen = [r.id for r in dump.select("id").limit(3).collect()]
+    # Made-up re-scrapes of posts that the dump holds, and of new ones.
+    rows = list(enumerate(LINES + [_post(2, 7), *(_post(i, 3).replace(f'"p{i}"', f'"{post}"') for i, post in enumerate(seen))]))
+    S.seed_current(dump, current)
+    for part in (rows[:4], rows[4:9], rows[9:]):
+        _land(spark, landing, part)
+        S.start_current_posts(S.line_stream(spark, landing), current, bad, ckpt, compact_every=2).awaitTermination()
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    S.start_current_posts(S.line_stream(spark, landing), current, bad, ckpt, compact_every=2).awaitTermination()
+
+    frame = spark.createDataFrame([(1000 + i, "shard_a", i, datetime(2024, 1, 20, 0, i), line) for i, line in rows], DUMP_LINES)
+    want = merge_rescraped(dump, split_lines(frame)[0])
+    assert sorted(map(repr, S.read_current(spark, current).select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+    assert spark.read.parquet(f"{current}/batch=2").count() <= len(rows[9:])
