@@ -39,6 +39,8 @@ SWEEPS = 12
 SHARE_WEIGHT = 5.0
 #: Frequent words that each batch reports.
 REPORTED_WORDS = 4 * FREQUENT_WORDS
+#: Distinct words of a run that a task gathers before it merges or reports them.
+WORDS_IN_MEMORY = 700_000
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -162,11 +164,15 @@ def word_requests(texts: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, known, size = None, [], 0
 
-        def report() -> pa.RecordBatch:
+        def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             word, at = np.unique(np.concatenate([w for w, _, _ in known]), return_inverse=True)
             n, kind = np.zeros(len(word), np.int64), np.zeros(len(word), np.int32)
             np.add.at(n, at, np.concatenate([n for _, _, n in known]))
             kind[at] = np.concatenate([c for _, c, _ in known])
+            return word, kind, n
+
+        def report() -> pa.RecordBatch:
+            word, kind, n = merged()
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(word), run, np.int32)), pa.array(word.view(np.int64)), pa.array(kind), pa.array(n)],
                 ["run", "word", "class", "n"])
@@ -174,7 +180,7 @@ def word_requests(texts: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
         for batch in batches:
             for own in np.unique(batch.column("run")):
                 rows = batch.filter(pa.compute.equal(batch.column("run"), pa.scalar(int(own), pa.int32())))
-                if known and (own != run or size > 2_000_000):
+                if known and (own != run or size > WORDS_IN_MEMORY):
                     yield report()
                     known, size = [], 0
                 run, learn = own, rows.column("learn").to_numpy(zero_copy_only=False)
@@ -185,11 +191,13 @@ def word_requests(texts: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
                     used = np.repeat(learn[row:row + len(some)], np.diff(first))
                     known.append((word, of[items.of(words)[at]], np.bincount(which, used, len(word)).astype(np.int64)))
                     size += len(word)
+                    if size > WORDS_IN_MEMORY:
+                        known = [merged()]
+                        size = len(known[0][0])
         if known:
             yield report()
 
-    asked = texts.select("run", "learn", "size", "packed").mapInArrow(ask, "run int, word long, class int, n long")
-    return asked
+    return texts.select("run", "learn", "size", "packed").mapInArrow(ask, "run int, word long, class int, n long")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -226,7 +234,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         known, at = np.unique(dictionary.column("word").to_numpy().view(np.uint64), return_index=True)
         count = dictionary.column("total").to_numpy()[at]
         weight, out = np.log10(count + 1), []
-        for batch in text.to_batches():
+        for batch in text.to_batches(max_chunksize=1000):
             for _, some in pieces(_texts(batch)):
                 split = split_words(some, lower=True)
                 token, first = _tokens(split)
