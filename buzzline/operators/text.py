@@ -70,10 +70,16 @@ def significance(df: DataFrame, text: str, out: str,
     rows and the fitted model.
     """
     tok, tf = f"_{out}_tok", f"_{out}_tf"
-    hashed = hashing_tf(tokenize(df, text, tok), tok, tf, num_features)
-    model = fit_idf(hashed, tf)
-    scored = model.transform(hashed).withColumn(out, vector_sum(f"{tf}_idf"))
-    return scored.drop(tok, tf, f"{tf}_idf"), model
+    model = fit_idf(hashing_tf(tokenize(df, text, tok), tok, tf, num_features), tf)
+    return apply_significance(df, text, out, model), model
+
+
+def apply_significance(df: DataFrame, text: str, out: str, model: IDFModel) -> DataFrame:
+    """Score each row as :func:`significance` does, with an IDF fitted before."""
+    tok, tf = f"_{out}_tok", f"_{out}_tf"
+    hashed = hashing_tf(tokenize(df, text, tok), tok, tf, len(model.idf))
+    model = model.setInputCol(tf).setOutputCol(f"{tf}_idf")
+    return model.transform(hashed).withColumn(out, vector_sum(f"{tf}_idf")).drop(tok, tf, f"{tf}_idf")
 
 
 def weighted_significance(docs: DataFrame, text: str, weight: str,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buzzline.operators import models as M
-from buzzline.plans import comparison, models, tuning
+from buzzline.plans import comparison, ingest, models, scoring, tuning
 from buzzline.plans.pipeline import FEATURES
 from buzzline.plans.posts import COUNTER_FEATURES, counter_rows
 from buzzline.sources import csv_io, tables
@@ -107,3 +107,19 @@ def test_text_features_side_by_side(spark, sf001):
     rows = {r.feature_set: r for r in comparison.text_feature_comparison(spark, sf001).collect()}
     assert [(r.feature_set, r.n_features) for r in rows.values()] == [("counters", 6), ("frequency", 7), ("embedding", 16)]
     assert rows["counters"].text_importance == 0 and 0 <= rows["embedding"].text_importance <= 1
+
+
+def test_landed_lines_are_scored_by_the_saved_forest(spark, sf01, tmp_path):
+    rows = scoring.score_new_posts(spark, sf01, str(tmp_path / "scorer"))
+    valid = {r.line_id: r for r in ingest.ingest_dump_lines(spark, sf01).collect()}
+    scores = {r.line_id: r for r in rows.collect()}
+    assert scores.keys() == valid.keys()
+    for key, line in valid.items():
+        lacking = line.comments == -1 or None in (line.comments, line.followers, line.following, line.impressions, line.reposts)
+        assert (scores[key].prediction is None) == lacking
+    assert beats_mean([r for r in scores.values() if None not in (r.prediction, r.upvote_bin)], "upvote_bin")
+    # A line alone, with other upvotes, is scored as among all others.
+    lines, key = tables.dump_lines(spark, sf01), next(k for k, r in scores.items() if r.prediction is not None)
+    alone = lines.where(F.col("line_id") == key).withColumn("line", F.regexp_replace("line", '"upvotes": ?[0-9]+', '"upvotes": 77777'))
+    again = scoring.score_lines(alone, tables.sentiment_lexicon(spark, sf01), str(tmp_path / "scorer")).first()
+    assert again.prediction == pytest.approx(scores[key].prediction)
