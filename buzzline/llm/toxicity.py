@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from buzzline.llm.labelled import labelled_sample, remainder
 from buzzline.llm.words import LETTERS, Words, hashes_between, mix, pieces, split_words
+from buzzline.session import save_rows
 from buzzline.sources.tables import read_table
 
 #: Word beginnings of so many bytes are accepted as stems.
@@ -202,7 +203,7 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel
     the probabilities hold for new texts."""
     sample = labelled_sample(docs, labels, "toxic", held_out)
     documents = {(r["half"], r["label"]): r["n"] for r in sample.groupBy("half", "label").agg(F.count("*").alias("n")).collect()}
-    counts = stem_counts(sample)
+    counts = save_rows(stem_counts(sample))
     weighed = [_figures(sample.where(F.col("half") == half), learn_insults(counts, documents, (1 - half,)), ["label"])
                for half in (0, 1)]
     rows = weighed[0].union(weighed[1]).toPandas()  # at most MAX_LABELLED rows of three numbers
