@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzline.session import save_rows
 from buzzline.sources.tables import read_table
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -95,7 +96,7 @@ class Mix:
 
 def fit_mix(described: DataFrame, targets: dict[str, dict[str, float]] | None = None, kept: float = KEPT_TOKENS) -> Mix:
     """Rake the cells of a described corpus; dimensions without targets get default ones."""
-    cells, named = described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), {}
+    cells, named = save_rows(described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))), {}
     for name in ("source", "lang"):
         cells, named[name] = _group_small_values(cells, name)
     rows = cells.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).orderBy(*DIMENSIONS).collect()
