@@ -192,8 +192,11 @@ def fit_logistic(figures: np.ndarray, labels: np.ndarray, penalty: float = 1e-2)
 
 @dataclass
 class ToxicityModel:
+    """can_tell: whether there were both toxic and clean texts to learn from."""
+
     insults: Insults
     beta: np.ndarray
+    can_tell: bool
 
 
 def train(docs: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel:
@@ -208,7 +211,7 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel
                for half in (0, 1)]
     rows = weighed[0].union(weighed[1]).toPandas()  # at most MAX_LABELLED rows of three numbers
     beta = fit_logistic(rows[["heaviest", "all_clauses"]].to_numpy(), rows["label"].to_numpy())
-    return ToxicityModel(learn_insults(counts, documents, (0, 1)), beta)
+    return ToxicityModel(learn_insults(counts, documents, (0, 1)), beta, len({label for _, label in documents}) > 1)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -222,7 +225,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, columns unchanged."""
+    """The rows of ``docs`` that score below ``threshold``, columns unchanged; all rows if
+    the model had nothing to tell toxic texts by."""
+    if not model.can_tell:
+        return docs
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
     return score_toxicity(rows, model).where(F.col("score") < threshold).select("doc_id.*")
 
@@ -232,4 +238,4 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), remainder("doc_id", 4) == 2
     model = train(docs, read_table(spark, folder, "labels"), held_out)
     return score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), "score", (F.lit(model.can_tell) & (F.col("score") >= THRESHOLD)).cast("int").alias("predicted"))

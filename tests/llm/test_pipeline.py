@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.rows import SCHEMA, documents, odd_texts
 
@@ -12,6 +14,14 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, sf001):
             assert result.count() <= 10 * table.count()
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(-1, 1), (-2, 0)], [(i, 1) for i in range(20)]])
+def test_toxicity_keeps_all_documents_without_labels_to_tell_by(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents(spark, odd_texts())
+    kept = corpus_pipeline.reject_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and kept.count() == docs.count()
+
+
 def test_run_packs_what_the_stages_keep(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001).toPandas()
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
