@@ -155,7 +155,7 @@ def score_clauses(texts: pa.Array, insults: Insults) -> np.ndarray:
     ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(_CLAUSE_ENDS[words.data])])
     clause = ends[words.starts] + document  # two texts never share a clause
     figures = np.zeros((len(texts), 2))
-    for number in np.unique(clause[weights > 0]):
+    for number in np.unique(clause[(weights > 0) | (roles == THREAT)]):
         low, high = np.searchsorted(clause, [number, number + 1])
         weight = clause_weight(weights[low:high], roles[low:high])
         row = figures[document[low]]
@@ -217,7 +217,7 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score, the probability that a text is toxic.
 
-    Null, empty and clean texts get the score of a text without insults; repeated rows
+    Null, empty and clean texts get the score of a text without insults and threats; repeated rows
     repeat their score; an empty table gives no rows; other columns are ignored."""
     intercept, heaviest, every = map(float, model.beta)
     return _figures(docs, model.insults, ["doc_id"]).select(

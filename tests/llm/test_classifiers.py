@@ -57,6 +57,14 @@ def test_clauses_weigh_targets_negation_and_reports():
     assert split == plain  # negation ends with its clause
 
 
+def test_threats_count_without_an_insult():
+    none = toxicity.Insults(np.zeros(0, np.uint64), np.zeros(0))
+    texts = ["I will kill you", "I will kill", "I will not kill", "I will see you", "I will see you, or kill you"]
+    target, plain, negated, clean, second = toxicity.score_clauses(pa.array(texts), none)[:, 0]
+    assert target > plain > negated > clean == 0
+    assert second == target
+
+
 def test_quality_recognises_junk_in_held_out_texts(spark):
     docs, labels, n = labelled(spark, quality_text)
     model = quality.train(docs, labels, F.col("doc_id") % 4 > 1)
