@@ -44,7 +44,8 @@ def _gram_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = run_hashes(mix(words.hashes), start, stop) >> np.uint64(12)
     keyed = np.sort((document.astype(np.uint64) << _GRAM_BITS) | hashes)
     keyed = keyed[np.concatenate([np.ones(min(len(keyed), 1), bool), keyed[1:] != keyed[:-1]])]
-    first = np.searchsorted(keyed, np.arange(len(count) + 1).astype(np.uint64) << _GRAM_BITS)
+    distinct = np.bincount((keyed >> _GRAM_BITS).astype(np.int64), minlength=len(count))
+    first = np.concatenate([np.zeros(1, np.int64), np.cumsum(distinct)])
     return keyed & _GRAM, first
 
 

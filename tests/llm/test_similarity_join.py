@@ -1,9 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from buzzline.llm import similarity_join
 from buzzline.llm.components import connected_components
+from buzzline.llm.words import PIECE_TEXTS, pieces, split_words
 from tests.llm.rows import by_id, documents, lowered, odd_texts, prose, words
 
 
@@ -69,3 +71,17 @@ def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (None, 3), (300, 299)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "x long, y long")).collect()))
     assert found == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 130)}, 300: 299}
+
+
+def test_sets_of_a_full_piece_of_short_texts():
+    texts = pa.array([f"a{i} b c d" for i in range(PIECE_TEXTS - 1)] + [""])
+    grams, first = similarity_join._gram_sets(split_words(texts), 3)
+    assert [row for row, _ in pieces(texts)] == [0]
+    assert (first[1:-1] - first[:-2] == 2).all() and first[-1] == first[-2] == len(grams)
+
+
+def test_short_texts_with_an_empty_one_last(spark):
+    rows = spark.createDataFrame([(i, f"a{i} b c d" if i < PIECE_TEXTS - 1 else "") for i in range(PIECE_TEXTS)],
+                                 "doc_id long, text string").coalesce(1)
+    found = by_id(similarity_join.gram_sketches(rows, 3, 90))
+    assert [found[i].n_shingles for i in range(PIECE_TEXTS)] == [2] * (PIECE_TEXTS - 1) + [0]
