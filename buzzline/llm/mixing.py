@@ -7,7 +7,6 @@ Documents are then sampled with the chance of their combination.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -22,8 +21,8 @@ DIMENSIONS = ("source", "lang", "topic")
 KEPT_TOKENS = 0.75
 #: Default targets are the present shares to this power, which lifts small groups.
 EVENNESS = 0.9
-#: Values of a dimension with a target of their own; smaller ones share one target.
-NAMED_VALUES = 500
+#: Up to so many combinations of source, language and topic are raked in memory, more as a table.
+CELLS_IN_MEMORY = 200_000
 ROUNDS = 500
 
 #: Topics by the phrases that mark them; the first topic that a text shows counts.
@@ -33,7 +32,6 @@ TOPICS = {
     "tables": [" | "],
 }
 OTHER_TOPIC = "general"
-OTHER_VALUE = "(other)"
 
 
 def topic_of(text: Column, topics: dict[str, list[str]] = TOPICS) -> Column:
@@ -51,16 +49,6 @@ def _described(docs: DataFrame) -> DataFrame:
                        named["source"].alias("source"), named["lang"].alias("lang"), topic_of(F.col("text")).alias("topic"))
 
 
-def _group_small_values(cells: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
-    """cells with all but the largest values of a dimension called OTHER_VALUE."""
-    rows = (cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), name)
-            .limit(NAMED_VALUES + 1).collect())
-    values = [r[name] for r in rows]
-    if len(values) <= NAMED_VALUES:
-        return cells, []
-    return cells.withColumn(name, F.when(F.col(name).isin(values[:-1]), F.col(name)).otherwise(OTHER_VALUE)), values[:-1]
-
-
 def default_targets(tokens: np.ndarray, values: np.ndarray) -> dict[str, float]:
     names, at = np.unique(values, return_inverse=True)
     shares = np.bincount(at, tokens) ** EVENNESS
@@ -88,26 +76,51 @@ def rake(tokens: np.ndarray, cells: dict[str, np.ndarray], targets: dict[str, di
     return chance
 
 
-@dataclass
-class Mix:
-    chances: DataFrame
-    named: dict[str, list[str]]
+def _goals(cells: DataFrame, name: str, target: dict[str, float] | None, kept: float) -> DataFrame:
+    """Tokens to keep of each value of a dimension: the value and goal."""
+    values, share = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")), F.pow("tokens", F.lit(EVENNESS))
+    if target:
+        wanted = cells.sparkSession.createDataFrame([(v, float(x)) for v, x in target.items()], f"{name} string, share double")
+        values, share = values.join(wanted, name, "left"), F.coalesce("share", F.lit(0.0))
+    values = values.select(name, "tokens", share.alias("share"))
+    total = values.agg(F.sum("tokens").alias("tokens"), F.sum("share").alias("share")).first()
+    return values.select(name, (F.col("share") / max(total["share"], 1e-300) * kept * total["tokens"]).alias("goal"))
+
+
+def rake_table(cells: DataFrame, targets: dict[str, dict[str, float]], kept: float = KEPT_TOKENS) -> DataFrame:
+    """What ``rake`` does, for more cells than one machine should hold: the dimensions and
+    probability.
+
+    Each scaling is computed once and kept by the executors until the next one is there."""
+    goals = {name: _goals(cells, name, targets.get(name), kept).localCheckpoint() for name in DIMENSIONS}
+    cells = cells.withColumn("probability", F.lit(float(kept)))
+    for _ in range(ROUNDS):
+        cells = cells.withColumn("before", F.col("probability"))
+        for name, goal in goals.items():
+            have = cells.groupBy(name).agg(F.sum(F.col("tokens") * F.col("probability")).alias("have"))
+            factors = have.join(goal, name).select(name, F.expr("if(have > 0, goal / have, 1D)").alias("factor"))
+            cells = cells.join(factors, name).select(
+                *DIMENSIONS, "tokens", F.least(F.lit(1.0), F.col("probability") * F.col("factor")).alias("probability"),
+                "before").localCheckpoint()
+        if cells.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] < 1e-9:
+            break
+    return cells.select(*DIMENSIONS, "probability")
 
 
-def fit_mix(described: DataFrame, targets: dict[str, dict[str, float]] | None = None, kept: float = KEPT_TOKENS) -> Mix:
-    """Rake the cells of a described corpus; dimensions without targets get default ones."""
-    cells, named = save_rows(described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))), {}
-    for name in ("source", "lang"):
-        cells, named[name] = _group_small_values(cells, name)
-    rows = cells.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).orderBy(*DIMENSIONS).collect()
+def fit_mix(described: DataFrame, targets: dict[str, dict[str, float]] | None = None, kept: float = KEPT_TOKENS) -> DataFrame:
+    """The chance of keeping a token in each cell of a described corpus: the dimensions and
+    probability.  Dimensions without targets get default ones."""
+    cells = save_rows(described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
+    if cells.count() > CELLS_IN_MEMORY:
+        return rake_table(cells, targets or {}, kept)
+    rows = cells.orderBy(*DIMENSIONS).collect()
     tokens = np.array([r["tokens"] for r in rows], float)
     values = {name: np.array([r[name] for r in rows], object).astype(str) for name in DIMENSIONS}
     wanted = {name: (targets or {}).get(name) or default_targets(tokens, values[name]) for name in DIMENSIONS}
     chance = rake(tokens, values, wanted, kept)
-    chances = described.sparkSession.createDataFrame(
+    return F.broadcast(described.sparkSession.createDataFrame(
         [(*(r[name] for name in DIMENSIONS), float(c)) for r, c in zip(rows, chance)],
-        ", ".join(f"{name} string" for name in DIMENSIONS) + ", probability double")
-    return Mix(chances, named)
+        ", ".join(f"{name} string" for name in DIMENSIONS) + ", probability double"))
 
 
 def mix_sources(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
@@ -120,14 +133,8 @@ def mix_sources(docs: DataFrame, targets: dict[str, dict[str, float]] | None = N
     table gives no rows; other columns are ignored.
     """
     described = _described(docs)
-    mix = fit_mix(described, targets, kept)
-    rows = described
-    for name, values in mix.named.items():
-        if values:
-            rows = rows.withColumn(name, F.when(F.col(name).isin(values), F.col(name)).otherwise(OTHER_VALUE))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    # One row per cell of at most NAMED_VALUES sources and languages.
-    return rows.join(F.broadcast(mix.chances), list(DIMENSIONS)).select(
+    return described.join(fit_mix(described, targets, kept), list(DIMENSIONS)).select(
         "doc_id", *DIMENSIONS, "tokens", "probability", (draw < F.col("probability")).alias("kept"))
 
 

@@ -25,10 +25,25 @@ def test_sample_follows_targets_for_many_documents(spark):
     assert shares.tolist() == pytest.approx([0.6, 0.3, 0.1], abs=0.03)
 
 
-def test_small_sources_share_a_target(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "NAMED_VALUES", 2)
-    rows = mixing.mix_sources(documents(spark, ["a"] * 5 + ["a b"] * 4)).toPandas()
-    assert len(rows) == 9 and "(other)" in set(rows.source)
+def test_each_of_many_sources_meets_its_own_target(spark):
+    docs = spark.range(4800).selectExpr("id as doc_id", "'some words here' as text", "concat('s', id % 600) as source", "'en' as lang")
+    wanted = {f"s{i}": 1.0 + i % 2 for i in range(600)}
+    rows = mixing.mix_sources(docs, {"source": wanted}, kept=0.5).toPandas()
+    assert len(rows) == 4800 and set(rows.source) == set(wanted)
+    chances = rows.groupby("source").probability.agg(["min", "max"])
+    for source, target in wanted.items():
+        assert chances.loc[source].tolist() == pytest.approx([target / 3] * 2)
+
+
+@pytest.mark.parametrize("targets", [None, {"source": {"s0": 0.5, "s1": 0.3}}])
+def test_raking_as_a_table_gives_the_same_chances(spark, monkeypatch, targets):
+    monkeypatch.setattr(mixing, "ROUNDS", 4)
+    docs = documents(spark, [f"{'a | b ' * (i % 7 == 0)}word {'more ' * (i % 11)}" for i in range(300)])
+    in_memory = mixing.mix_sources(docs, targets, kept=0.5).toPandas().set_index("doc_id").sort_index()
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    as_table = mixing.mix_sources(docs, targets, kept=0.5).toPandas().set_index("doc_id").sort_index()
+    assert as_table.probability.tolist() == pytest.approx(in_memory.probability.tolist())
+    assert as_table.source.tolist() == in_memory.source.tolist()
 
 
 def test_odd_rows_and_empty_table(spark):
