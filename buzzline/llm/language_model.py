@@ -1,10 +1,11 @@
 """Log probability of texts under a class-based bigram model.
 
 Words belong to classes; the class of the word before predicts the next class, and the
-class emits the word.  Exchange clustering finds the classes: it moves one item after the
-other to the class that makes the corpus likeliest.  The items are the most frequent
-words, and for all others their endings, so every word has a class and the clustering
-stays the same size however many words there are.
+class emits the word.  Exchange clustering finds the classes in two steps.  The first moves
+one item after the other to the class that makes the corpus likeliest; the items are the
+most frequent words, and for all others their endings.  The second counts between which of
+these classes each word of the corpus stands, and moves every word to the class that suits
+its own counts best; only a table of the classes goes to all tasks.
 
 A word's exact count is needed wherever the word stands, and the counts outgrow any one
 machine.  So each run of documents asks once for each of its distinct words, and the
@@ -37,8 +38,8 @@ CLASSES = 64
 SWEEPS = 12
 #: Weight of a class's overall share in its chance after another class.
 SHARE_WEIGHT = 5.0
-#: Frequent words that each batch reports.
-REPORTED_WORDS = 4 * FREQUENT_WORDS
+#: Classes before and after a word; they take the place of the lowest bits of its hash.
+CONTEXTS = 2 * CLASSES
 #: Distinct words of a run that a task gathers before it merges or reports them.
 WORDS_IN_MEMORY = 700_000
 END = np.uint64(0x5851F42D4C957F2D)
@@ -68,17 +69,9 @@ def _texts(batch: pa.RecordBatch) -> pa.Array:
     return pa.array(list(unpack(batch)), pa.binary()).cast(pa.string())
 
 
-def frequent_words(docs: DataFrame) -> Items:
-    """The most frequent words of the training texts, from the top of every batch."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [split_words(texts, lower=True).hashes for _, texts in pieces(batch.column("text"))]
-            word, n = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_counts=True)
-            top = np.argsort(-n, kind="stable")[:REPORTED_WORDS]
-            yield pa.RecordBatch.from_arrays([pa.array(word[top].view(np.int64)), pa.array(n[top])], ["word", "n"])
-
-    rows = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def frequent_words(asked: DataFrame) -> Items:
+    """The most frequent words of the training texts, from the words of all runs."""
+    rows = (asked.where(F.col("n") > 0).where(F.col("item") != ITEMS - 1).groupBy("word").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect())
     return Items(np.sort(np.array([r["word"] for r in rows], np.int64).view(np.uint64)))
 
@@ -158,8 +151,85 @@ def transition_scores(bigrams: np.ndarray, of: np.ndarray) -> np.ndarray:
     return np.log10((pair + SHARE_WEIGHT * share) / (pair.sum(axis=1, keepdims=True) + SHARE_WEIGHT))
 
 
-def word_requests(texts: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
-    """The distinct tokens of each run: run, word (hash), class, n (uses in training texts)."""
+def word_contexts(docs: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
+    """Between which classes each word of the training texts stands: stem (the word's hash
+    without its lowest bits) and contexts (each a count, times CONTEXTS, plus a context).
+
+    A context is the class of the word before, or CLASSES plus the class of the next."""
+
+    def merged(known: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        key, at = np.unique(np.concatenate([k for k, _ in known]), return_inverse=True)
+        return key, np.bincount(at, np.concatenate([n for _, n in known]), len(key)).astype(np.int64)
+
+    def report(known: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        key, n = merged(known)
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, size = [], 0
+        for batch in batches:
+            for _, texts in pieces(batch.column("text")):
+                words = split_words(texts, lower=True)
+                token, kind = _tokens(words)[0], of[items.of(words)].astype(np.uint64)
+                own, end = np.flatnonzero(token != END), np.full(1, CLASSES - 1, np.uint64)
+                stem = token[own] & ~np.uint64(CONTEXTS - 1)
+                keys = np.concatenate([stem | np.concatenate([end, kind])[own],
+                                       stem | (np.concatenate([kind, end])[own + 1] + np.uint64(CLASSES))])
+                known.append(np.unique(keys, return_counts=True))
+                size += len(known[-1][0])
+                if size > WORDS_IN_MEMORY:
+                    known = [merged(known)]
+                    size = len(known[0][0])
+                    if size > WORDS_IN_MEMORY // 2:
+                        yield report(known)
+                        known, size = [], 0
+        if known:
+            yield report(known)
+
+    counted = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return counted.groupBy(F.expr(f"key & {-CONTEXTS}L").alias("stem")).agg(
+        F.collect_list(F.expr(f"n * {CONTEXTS} + (key & {CONTEXTS - 1})")).alias("contexts"))
+
+
+def likeliest_classes(contexts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class that suits each word's contexts best, and the contexts as a table.
+
+    ``table`` has how often the words of each class stand in each context."""
+    values, length = contexts.flatten().to_numpy(), pa.compute.list_value_length(contexts).to_numpy()
+    at = np.repeat(np.arange(len(length)), length) * CONTEXTS + values % CONTEXTS
+    found = np.bincount(at, values // CONTEXTS, len(length) * CONTEXTS).reshape(-1, CONTEXTS)
+    share = (table.sum(axis=0) + 1) / (table.sum() / 2 + CLASSES)
+    chance = (table + SHARE_WEIGHT * share) / (table.sum(axis=1, keepdims=True) / 2 + SHARE_WEIGHT)
+    return np.argmax(found @ np.log(chance[:-1]).T, axis=1), found
+
+
+def word_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
+    """The class of every word of the training texts: stem, class.
+
+    Each sweep moves all words to the class that suits their contexts best, until the
+    classes' contexts stay the same."""
+
+    for _ in range(SWEEPS):
+        def count(total: np.ndarray, batch: pa.RecordBatch, table: np.ndarray = table) -> None:
+            of, found = likeliest_classes(batch.column("contexts"), table)
+            total += (np.eye(CLASSES)[of].T @ found).ravel()
+
+        before, table = table, corpus_table(contexts.select("contexts"), CLASSES * CONTEXTS, count).reshape(CLASSES, CONTEXTS)
+        if np.array_equal(before, table):
+            break
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of = likeliest_classes(batch.column("contexts"), table)[0]
+            yield pa.RecordBatch.from_arrays([batch.column("stem"), pa.array(of.astype(np.int32))], ["stem", "class"])
+
+    return contexts.mapInArrow(choose, "stem long, class int")
+
+
+def word_requests(texts: DataFrame) -> DataFrame:
+    """The distinct tokens of each run: run, word (hash), item (of its ending), n (uses in
+    training texts)."""
+    endings = Items(np.zeros(0, np.uint64))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, known, size = None, [], 0
@@ -175,7 +245,7 @@ def word_requests(texts: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
             word, kind, n = merged()
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(word), run, np.int32)), pa.array(word.view(np.int64)), pa.array(kind), pa.array(n)],
-                ["run", "word", "class", "n"])
+                ["run", "word", "item", "n"])
 
         for batch in batches:
             for own in np.unique(batch.column("run")):
@@ -189,7 +259,7 @@ def word_requests(texts: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
                     token, first = _tokens(words)
                     word, at, which = np.unique(token, return_index=True, return_inverse=True)
                     used = np.repeat(learn[row:row + len(some)], np.diff(first))
-                    known.append((word, of[items.of(words)[at]], np.bincount(which, used, len(word)).astype(np.int64)))
+                    known.append((word, endings.of(words)[at], np.bincount(which, used, len(word)).astype(np.int64)))
                     size += len(word)
                     if size > WORDS_IN_MEMORY:
                         known = [merged()]
@@ -197,7 +267,13 @@ def word_requests(texts: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
         if known:
             yield report()
 
-    return texts.select("run", "learn", "size", "packed").mapInArrow(ask, "run int, word long, class int, n long")
+    return texts.select("run", "learn", "size", "packed").mapInArrow(ask, "run int, word long, item int, n long")
+
+
+def _steps(classes: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The class before each token of a text, and the token's own."""
+    own = np.frombuffer(classes.as_buffer(), np.uint8).astype(np.int64)
+    return np.concatenate([[CLASSES - 1], own[:-1]]), own
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -210,17 +286,23 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", held_out.alias("held_out"))
     training = rows.where("not held_out").select(F.coalesce("text", F.lit("")).alias("text"))
-    items = frequent_words(training)
+    texts = save_rows(packed_texts(rows).withColumn("learn", ~held_out).withColumn("run", F.spark_partition_id()))
+    asked = save_rows(word_requests(texts))
+    items = frequent_words(asked)
     bigrams = item_bigrams(training, items)
     of = exchange_clustering(bigrams)
-    steps = transition_scores(bigrams, of)
+    member = np.eye(CLASSES)[of]
+    pair = member.T @ bigrams @ member
+    classes = word_classes(save_rows(word_contexts(training, items, of)), np.hstack([pair.T, pair]))
 
-    texts = save_rows(packed_texts(rows).withColumn("learn", ~held_out).withColumn("run", F.spark_partition_id()))
+    # Words that no training text has go by their ending.
+    endings = docs.sparkSession.createDataFrame(list(enumerate(of.tolist())), "item int, ending_class int")
     # A word has one row per run at most, or a few for runs read in pieces.
-    word = Window.partitionBy("word")
-    answers = save_rows(word_requests(texts, items, of).select(
-        "run", "word", "class", "n", F.sum("n").over(word).alias("total"),
-        F.row_number().over(word.orderBy("run")).alias("nth")))
+    word = Window.partitionBy("stem", "word")
+    answers = save_rows(
+        asked.withColumn("stem", F.expr(f"word & {-CONTEXTS}L")).join(classes, "stem", "left").join(F.broadcast(endings), "item")
+        .select("run", "word", F.expr(f"if(item = {ITEMS - 1}, ending_class, coalesce(class, ending_class))").alias("class"),
+                "n", F.sum("n").over(word).alias("total"), F.row_number().over(word.orderBy("run")).alias("nth")))
     counted = answers.groupBy("class").agg(
         F.sum("n").alias("tokens"), F.sum(F.expr("if(nth = 1 and total > 0, 1, 0)")).alias("words")).collect()
     tokens, words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
@@ -230,26 +312,43 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     train_tokens = int(tokens.sum())
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def score(text: pa.Table, dictionary: pa.Table) -> pa.Table:
+    def emit(text: pa.Table, dictionary: pa.Table) -> pa.Table:
         known, at = np.unique(dictionary.column("word").to_numpy().view(np.uint64), return_index=True)
-        count = dictionary.column("total").to_numpy()[at]
-        weight, out = np.log10(count + 1), []
+        count, of_word = dictionary.column("total").to_numpy()[at], dictionary.column("class").to_numpy()[at]
+        weight, out, kinds = np.log10(count + 1), [], []
         for batch in text.to_batches(max_chunksize=1000):
             for _, some in pieces(_texts(batch)):
-                split = split_words(some, lower=True)
-                token, first = _tokens(split)
-                kind, entry = of[items.of(split)], np.searchsorted(known, token)
-                before = np.concatenate([[of[-1]], kind[:-1]])
-                begin = first[:-1]
+                token, first = _tokens(split_words(some, lower=True))
+                entry = np.searchsorted(known, token)
+                kind, begin = of_word[entry], first[:-1]
                 out.append((np.diff(first), np.add.reduceat((count[entry] > 0).astype(np.int64), begin),
                             np.add.reduceat(weight[entry] - base, begin),
-                            np.add.reduceat(weight[entry] - emission_base[kind] + steps[before, kind], begin)))
-        n, seen, plain, model = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0)] * 4
+                            np.add.reduceat(weight[entry] - emission_base[kind], begin)))
+                raw = kind.astype(np.uint8).tobytes()
+                kinds += [raw[a:b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+        n, seen, plain, emitted = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0)] * 4
         return pa.table({"doc_id": text.column("doc_id"), "learn": text.column("learn"), "n_tokens": n.astype(np.int64),
-                         "n_known": seen.astype(np.int64), "base_score": plain, "score": model})
+                         "n_known": seen.astype(np.int64), "base_score": plain, "emitted": emitted,
+                         "classes": pa.array(kinds, pa.binary())})
+
+    figures = "n_tokens long, n_known long, base_score double"
+    emitted = save_rows(texts.groupBy("run").cogroup(answers.select("run", "word", "class", "total").groupBy("run")).applyInArrow(
+        emit, f"doc_id {doc_type}, learn boolean, {figures}, emitted double, classes binary"))
+
+    def count_steps(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        for raw in batch.column("classes"):
+            before, kind = _steps(raw)
+            table += np.bincount(before * CLASSES + kind, minlength=CLASSES * CLASSES)
+
+    pair = corpus_table(emitted.where("learn").select("classes"), CLASSES * CLASSES, count_steps).reshape(CLASSES, CLASSES)
+    steps = transition_scores(pair, np.arange(CLASSES))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            model = batch.column("emitted").to_numpy() + np.array([steps[_steps(raw)].sum() for raw in batch.column("classes")])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(model)], [*batch.schema.names[:5], "score"])
 
-    scored = texts.groupBy("run").cogroup(answers.select("run", "word", "total").groupBy("run")).applyInArrow(
-        score, f"doc_id {doc_type}, learn boolean, n_tokens long, n_known long, base_score double, score double")
+    scored = emitted.mapInArrow(score, f"doc_id {doc_type}, learn boolean, {figures}, score double")
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known",
                          F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -32,6 +32,16 @@ def test_learns_which_words_follow_each_other(spark):
     assert gain > 0.2
 
 
+def test_rare_words_are_classed_by_their_own_contexts(spark):
+    rng = np.random.default_rng(5)
+    # Most words are none of the frequent ones, and all have the same ending.
+    texts = [" ".join(f"{'ab'[k % 2]}{rng.integers(1500)}xyz" for k in range(60)) for _ in range(1000)]
+    rows = language_model.score_texts(documents(spark, texts), F.col("doc_id") % 5 == 0).where("held_out").collect()
+    gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
+    print("gain", gain)
+    assert gain > 0.2
+
+
 def test_clustering_separates_items_that_take_turns():
     bigrams = np.zeros((9, 9))
     bigrams[:4, 4:8] = bigrams[4:8, :4] = 10
