@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buzzline.llm.words import pieces, split_words
+from buzzline.llm.words import pieces, spans, split_words
 from buzzline.session import save_rows
 from buzzline.sources.tables import read_table
 
@@ -88,17 +88,11 @@ class WordEncoder:
             known = np.concatenate([self.known, distinct[missing]])
             by_hash = np.argsort(known)
             self.known, self.sizes = known[by_hash], all_sizes[by_hash]
-            self.ids = all_ids[_spans(begin[by_hash], self.sizes)]
+            self.ids = all_ids[spans(begin[by_hash], self.sizes)]
         used = entry[which]
         counts = all_sizes[used]
         ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)])
-        return all_ids[_spans(begin[used], counts)], ends[words.first]
-
-
-def _spans(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions begins[i] .. begins[i] + sizes[i] - 1 for every i, in order."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)
+        return all_ids[spans(begin[used], counts)], ends[words.first]
 
 
 @functools.cache

@@ -7,6 +7,7 @@ instead of a Python call per word.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,16 +31,23 @@ _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
-_powers = {}
+
+
+def _raise(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+@functools.cache
+def _kept_powers(base: int) -> np.ndarray:
+    return _raise(base, PIECE_BYTES + 4096)
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, PIECE_BYTES + 4096), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+    """base**0 .. base**(n-1) modulo 2**64; kept for pieces of usual size, not for longer ones."""
+    kept = _kept_powers(base)
+    return kept[:n] if n <= len(kept) else _raise(base, n)
 
 
 def running_sums(values: np.ndarray) -> np.ndarray:
@@ -100,14 +108,19 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return found.astype(np.int64)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of a column without nulls, and where each text begins (one more at the end)."""
+    offsets = _offsets(texts)
+    buffer = texts.buffers()[2]
+    data = np.frombuffer(buffer if buffer is not None else b"", np.uint8)[offsets[0]:offsets[-1]]
+    return data, offsets - offsets[0]
+
+
 def split_words(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS) -> Words:
     """Words of a column without nulls: runs of bytes of one kind.
 
     lower folds A-Z to a-z in the hashes."""
-    offsets = _offsets(texts)
-    buffer = texts.buffers()[2]
-    data = np.frombuffer(buffer if buffer is not None else b"", np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+    data, offsets = text_bytes(texts)
     kind = kinds[data]
     cut = np.ones(len(data) + 1, bool)
     cut[1:-1] = kind[1:] != kind[:-1]
@@ -117,6 +130,12 @@ def split_words(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS)
     return Words(data, sums, starts, ends, np.searchsorted(starts, offsets), hashes_between(sums, starts, ends))
 
 
+def spans(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions begins[i] .. begins[i] + sizes[i] - 1 for every i, in order."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)
+
+
 def packed_texts(docs: DataFrame) -> DataFrame:
     """Documents with their texts compressed, to halve what a join moves."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
