@@ -27,7 +27,7 @@ MIN_COUNT = 5
 #: How many times as frequent a word's form must be.
 FORM_RATIO = 5
 #: Words that a part of the trie holds at least before it is cut, and the most cuts per level.
-PART_WORDS = 10_000
+PART_WORDS = 4_000
 MAX_CUTS = 10_000
 
 _RUN = re.compile("[A-Za-zÀ-ÿ]+")

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from buzzline.llm import collocations
 from tests.llm.rows import lowered, odd_texts
 
@@ -35,7 +37,10 @@ def table(spark, rows):
     return spark.createDataFrame([(lang, text, 1, "x", 2) for lang, text in rows], "lang string, text string, n int, phrase string, a int")
 
 
-def test_agrees_with_brute_force(spark):
+@pytest.mark.parametrize("part_bytes, often", [(12 << 20, 100), (5000, 50)])
+def test_agrees_with_brute_force(spark, monkeypatch, part_bytes, often):
+    monkeypatch.setattr(collocations, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(collocations, "SEEN_OFTEN", often)
     rng = random.Random(11)
     common = ["of the", "New  York\tcity", "a a a", "é ü", "in spite of it"]
     signs = [" ", " ", " ", " ", "\t", ", ", ".", "\n", " ; ", "  ", "   "]
