@@ -76,11 +76,20 @@ def save_rows(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def remove_saved_rows(spark: SparkSession) -> int:
-    """Delete every copy that ``save_rows`` made in this process; returns how many."""
+def saved_so_far() -> int:
+    """How many copies of ``save_rows`` this process still keeps."""
+    return len(_saved)
+
+
+def remove_saved_rows(spark: SparkSession, since: int = 0, but_last: bool = False) -> int:
+    """Delete the copies that ``save_rows`` made in this process; returns how many.
+
+    ``since`` spares as many of the oldest ones, and ``but_last`` the newest one."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
-    while _saved:
-        path = jvm.org.apache.hadoop.fs.Path(_saved.pop())
+    removed, newest = 0, _saved[-1:] if but_last and len(_saved) > since else []
+    gone = _saved[since:len(_saved) - len(newest)]
+    _saved[since:] = newest
+    for name in gone:
+        path = jvm.org.apache.hadoop.fs.Path(name)
         removed += bool(path.getFileSystem(conf).delete(path, True))
     return removed
