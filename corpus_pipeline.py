@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from buzzline.llm import exact_dedup, mixing, packing, similarity_join, toxicity
 from buzzline.llm.labelled import remainder
-from buzzline.session import save_rows
+from buzzline.session import remove_saved_rows, save_rows, saved_so_far
 from buzzline.sources.tables import read_table
 
 #: Documents at least this likely to be toxic go.
@@ -56,8 +56,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is saved and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``; each stage's result is saved and read again, and what
+    was saved before it is deleted."""
+    docs, earlier = read_table(spark, sf_dir, "documents"), saved_so_far()
     for _, stage in STAGES:
         docs = save_rows(stage(spark, docs, sf_dir))
+        remove_saved_rows(spark, since=earlier, but_last=True)
     return docs
