@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzline.llm.repeats import drop_repeated_rows, without_ids
 from buzzline.session import save_rows
 from buzzline.sources.tables import read_table
 
@@ -63,9 +64,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has no equal with a smaller doc_id, columns unchanged.
 
-    Rows without an id always stay."""
-    dropped = find_copies(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    Of rows that repeat id and text one stays; rows without an id always stay."""
+    return drop_repeated_rows(without_ids(docs, find_copies(docs).where("not kept").select("doc_id").distinct()))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,10 +42,10 @@ def topic_of(text: Column, topics: dict[str, list[str]] = TOPICS) -> Column:
     return found
 
 
-def _described(docs: DataFrame) -> DataFrame:
-    """doc_id, tokens (words) and the three dimensions; nulls are a value of their own."""
+def _described(docs: DataFrame, *carried: str) -> DataFrame:
+    """doc_id, the carried columns, tokens (words) and the three dimensions; nulls are a value of their own."""
     named = {name: F.coalesce(F.col(name).cast("string"), F.lit("(none)")) for name in ("source", "lang")}
-    return docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("tokens"),
+    return docs.select("doc_id", *carried, F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("tokens"),
                        named["source"].alias("source"), named["lang"].alias("lang"), topic_of(F.col("text")).alias("topic"))
 
 
@@ -91,8 +91,8 @@ def rake_table(cells: DataFrame, targets: dict[str, dict[str, float]], kept: flo
     """What ``rake`` does, for more cells than one machine should hold: the dimensions and
     probability.
 
-    Each scaling is computed once and kept by the executors until the next one is there."""
-    goals = {name: _goals(cells, name, targets.get(name), kept).localCheckpoint() for name in DIMENSIONS}
+    Each round is saved before the next one reads it, so a lost executor costs no finished round."""
+    goals = {name: save_rows(_goals(cells, name, targets.get(name), kept)) for name in DIMENSIONS}
     cells = cells.withColumn("probability", F.lit(float(kept)))
     for _ in range(ROUNDS):
         cells = cells.withColumn("before", F.col("probability"))
@@ -100,8 +100,8 @@ def rake_table(cells: DataFrame, targets: dict[str, dict[str, float]], kept: flo
             have = cells.groupBy(name).agg(F.sum(F.col("tokens") * F.col("probability")).alias("have"))
             factors = have.join(goal, name).select(name, F.expr("if(have > 0, goal / have, 1D)").alias("factor"))
             cells = cells.join(factors, name).select(
-                *DIMENSIONS, "tokens", F.least(F.lit(1.0), F.col("probability") * F.col("factor")).alias("probability"),
-                "before").localCheckpoint()
+                *DIMENSIONS, "tokens", F.least(F.lit(1.0), F.col("probability") * F.col("factor")).alias("probability"), "before")
+        cells = save_rows(cells)
         if cells.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] < 1e-9:
             break
     return cells.select(*DIMENSIONS, "probability")
@@ -124,24 +124,24 @@ def fit_mix(described: DataFrame, targets: dict[str, dict[str, float]] | None =
 
 
 def mix_sources(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
-                kept: float = KEPT_TOKENS, seed: int = 0) -> DataFrame:
+                kept: float = KEPT_TOKENS, seed: int = 0, carried: tuple[str, ...] = ()) -> DataFrame:
     """Sample documents so that the kept tokens meet the targets.
 
-    Returns doc_id, source, lang, topic, tokens, probability and kept.  The draw hashes the
+    Returns doc_id, source, lang, topic, tokens, probability, kept and the carried columns.  The draw hashes the
     doc_id, so a rerun and all rows of one id agree.  Null sources and languages are a
     value of their own; texts without words are drawn like others of their cell; an empty
     table gives no rows; other columns are ignored.
     """
-    described = _described(docs)
+    described = _described(docs, *carried)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     return described.join(fit_mix(described, targets, kept), list(DIMENSIONS)).select(
-        "doc_id", *DIMENSIONS, "tokens", "probability", (draw < F.col("probability")).alias("kept"))
+        "doc_id", *DIMENSIONS, "tokens", "probability", (draw < F.col("probability")).alias("kept"), *carried)
 
 
 def keep_mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, kept: float = KEPT_TOKENS) -> DataFrame:
     """The sampled rows of ``docs``, columns unchanged."""
-    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text", "source", "lang")
-    return mix_sources(rows, targets, kept).where("kept").select("doc_id.*")
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("_row"))
+    return mix_sources(rows, targets, kept, carried=("_row",)).where("kept").select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

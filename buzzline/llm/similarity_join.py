@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzline.llm.components import connected_components
+from buzzline.llm.repeats import drop_repeated_rows, without_ids
 from buzzline.llm.words import Words, mix, packed_texts, pieces, run_hashes, split_words, unpack
 from buzzline.session import save_rows
 from buzzline.sources.tables import read_table
@@ -199,9 +200,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
 
 
 def keep_one_per_group(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
-    """The rows of ``docs`` with the smallest doc_id of their group, columns unchanged."""
+    """The rows of ``docs`` with the smallest doc_id of their group, columns unchanged.
+
+    Of rows that repeat id and text one stays; rows without an id always stay."""
     dropped = near_duplicates(docs, size, threshold).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return drop_repeated_rows(without_ids(docs, dropped))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -198,6 +198,10 @@ class ToxicityModel:
     beta: np.ndarray
     can_tell: bool
 
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Probability that each text is toxic."""
+        return 1 / (1 + np.exp(-(self.beta[0] + score_clauses(texts, self.insults) @ self.beta[1:])))
+
 
 def train(docs: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel:
     """Learn insults and the probability of the clause weights from labelled documents.
@@ -218,7 +222,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score, the probability that a text is toxic.
 
     Null, empty and clean texts get the score of a text without insults and threats; repeated rows
-    repeat their score; an empty table gives no rows; other columns are ignored."""
+    repeat their score; an empty table gives no rows; other columns are ignored; texts of any
+    length are read whole.  All scores are 0 if the model had nothing to tell toxic texts by."""
+    if not model.can_tell:
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
     intercept, heaviest, every = map(float, model.beta)
     return _figures(docs, model.insults, ["doc_id"]).select(
         "doc_id", (1 / (1 + F.exp(-(intercept + heaviest * F.col("heaviest") + every * F.col("all_clauses"))))).alias("score"))
@@ -226,11 +233,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, columns unchanged; all rows if
-    the model had nothing to tell toxic texts by."""
+    the model had nothing to tell toxic texts by.
+
+    Null and empty texts stay, and repeated rows stay or go together."""
     if not model.can_tell:
         return docs
-    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    return score_toxicity(rows, model).where(F.col("score") < threshold).select("doc_id.*")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in pieces(batch.column(at)):
+                yield batch.slice(row, len(texts)).filter(pa.array(model.scores(texts) < threshold))
+
+    # Numbered columns, as Spark hands no names with dots to Python.
+    at, numbered = docs.columns.index("text"), docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+    return numbered.mapInArrow(keep, numbered.schema).toDF(*docs.columns)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,4 +254,4 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), remainder("doc_id", 4) == 2
     model = train(docs, read_table(spark, folder, "labels"), held_out)
     return score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.lit(model.can_tell) & (F.col("score") >= THRESHOLD)).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

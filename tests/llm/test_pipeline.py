@@ -14,6 +14,16 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, sf001):
             assert result.count() <= 10 * table.count()
 
 
+def test_stages_take_any_column_and_keep_one_of_repeated_rows(spark, sf001):
+    docs = documents(spark, odd_texts()).selectExpr("*", "map('a', doc_id) as `crawl-date`", "1 as `a.b`")
+    docs = docs.union(docs)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf001)
+        assert "crawl-date" in docs.columns and "a.b" in docs.columns
+    ids = [r.doc_id for r in docs.collect()]
+    assert ids and len(ids) == len(set(ids))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(-1, 1), (-2, 0)], [(i, 1) for i in range(20)]])
 def test_toxicity_keeps_all_documents_without_labels_to_tell_by(spark, tmp_path, labels):
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
