@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzline.operators.lookup import BROADCAST_MAX_ROWS
+from buzzline.operators.lookup import broadcast_if_small
 from buzzline.operators.ranking import rank_in_groups
 from buzzline.session import cut_lineage
 
@@ -43,8 +43,7 @@ def apply_index(df: DataFrame, dictionary: DataFrame, column: str, out: str) ->
     """Look up ``column`` in a (value, index) dictionary; unseen values get the
     number of dictionary entries, as an unseen category does."""
     size = dictionary.count()
-    lookup = dictionary.select(F.col("value").alias("_value"), F.col("index").alias(out))
-    lookup = F.broadcast(lookup) if size <= BROADCAST_MAX_ROWS else lookup
+    lookup = broadcast_if_small(dictionary.select(F.col("value").alias("_value"), F.col("index").alias(out)))
     joined = df.join(lookup, df[column].eqNullSafe(lookup["_value"]), "left").drop("_value")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(float(size))))
 

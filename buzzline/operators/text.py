@@ -61,25 +61,33 @@ def idf_table(spark, model: IDFModel) -> DataFrame:
     return spark.createDataFrame(rows, "bucket int, doc_freq bigint, idf double")
 
 
+def term_counts(df: DataFrame, text: str, out: str, num_features: int = SIGNIFICANCE_BUCKETS) -> DataFrame:
+    """Append the hashed term counts of each text, from which its significance follows."""
+    return hashing_tf(tokenize(df, text, f"_{out}_tokens"), f"_{out}_tokens", out, num_features).drop(f"_{out}_tokens")
+
+
+def score_terms(df: DataFrame, terms: str, out: str, model: IDFModel) -> DataFrame:
+    """Replace hashed term counts by the sum of their TF-IDF vector, ``Σ tf[b] · idf[b]``."""
+    weighted = model.setInputCol(terms).setOutputCol(f"_{out}_idf").transform(df)
+    return weighted.withColumn(out, vector_sum(f"_{out}_idf")).drop(terms, f"_{out}_idf")
+
+
 def significance(df: DataFrame, text: str, out: str,
                  num_features: int = SIGNIFICANCE_BUCKETS) -> tuple[DataFrame, IDFModel]:
-    """Score each row by the sum of its hashed TF-IDF vector, ``Σ tf[b] · idf[b]``.
+    """Score each row by the sum of its hashed TF-IDF vector.
 
     The IDF is fitted over the rows given (each row one document) and applied in
     place, so no row is ever paired with another by position.  Returns the scored
     rows and the fitted model.
     """
-    tok, tf = f"_{out}_tok", f"_{out}_tf"
-    model = fit_idf(hashing_tf(tokenize(df, text, tok), tok, tf, num_features), tf)
-    return apply_significance(df, text, out, model), model
+    counted = term_counts(df, text, "_terms", num_features)
+    model = fit_idf(counted, "_terms")
+    return score_terms(counted, "_terms", out, model), model
 
 
 def apply_significance(df: DataFrame, text: str, out: str, model: IDFModel) -> DataFrame:
     """Score each row as :func:`significance` does, with an IDF fitted before."""
-    tok, tf = f"_{out}_tok", f"_{out}_tf"
-    hashed = hashing_tf(tokenize(df, text, tok), tok, tf, len(model.idf))
-    model = model.setInputCol(tf).setOutputCol(f"{tf}_idf")
-    return model.transform(hashed).withColumn(out, vector_sum(f"{tf}_idf")).drop(tok, tf, f"{tf}_idf")
+    return score_terms(term_counts(df, text, "_terms", len(model.idf)), "_terms", out, model)
 
 
 def weighted_significance(docs: DataFrame, text: str, weight: str,
@@ -151,8 +159,11 @@ def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sent
     Texts may repeat, and nulls are read as ''.  Word positions are exploded, polarity
     words are kept by a broadcast join with the lexicon (a dictionary of checked size),
     the two preceding words are looked up the same way, and contributions are averaged
-    per text.  A 128-bit hash stands for the text in the grouping and the join.
+    per text.  A 128-bit hash stands for the text in the grouping and the join;
+    texts without words, which may be many, score 0 and take no part in it.
     """
+    spoken = F.coalesce(F.col(text).rlike(r"\w"), F.lit(False))
+    silent, bodies = bodies.where(~spoken).withColumn(out, F.lit(0).cast("float")), bodies.where(spoken)
     lex = broadcast_if_small(lexicon.select("word", "kind", "value"))
     polarity = lex.where(F.col("kind") == "polarity").select(
         F.col("word").alias("_w"), F.col("value").alias("_v"))
@@ -160,7 +171,7 @@ def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sent
         F.col("word").alias("_p1"), F.col("kind").alias("_k1"), F.col("value").alias("_v1"))
     before2 = lex.where(F.col("kind") == "negator").select(
         F.col("word").alias("_p2"), F.col("value").alias("_v2"))
-    ws = words(F.coalesce(F.col(text), F.lit("")))
+    ws = words(text)
     exploded = (bodies.select(text_key(text).alias("_key"), ws.alias("_ws"))
                 .select("_key", "_ws", F.posexplode("_ws").alias("_pos", "_w"))
                 .select("_key", "_w",
@@ -178,5 +189,4 @@ def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sent
     scores = hits.groupBy("_key").agg(F.avg(contribution).alias("_s"))
     return (bodies.withColumn("_key", text_key(text)).join(scores, "_key", "left")
             .withColumn(out, F.coalesce(F.col("_s"), F.lit(0)).cast("float"))
-            .drop("_key", "_s"))
-
+            .drop("_key", "_s").union(silent))

@@ -20,7 +20,7 @@ from buzzline.operators.features import apply_index, assemble, label_index
 from buzzline.operators.lookup import broadcast_if_small
 from buzzline.operators.profile import histogram
 from buzzline.operators.reshape import flatten
-from buzzline.operators.text import sentiment, significance
+from buzzline.operators.text import fit_idf, score_terms, sentiment, term_counts
 from buzzline.plans.profile import histogram_sql
 from buzzline.plans.posts import FLAT_ROWS_SQL, INDEX_CATEGORIES_SQL, category_dictionary, kept_records
 from buzzline.plans.text import (BODY_SENTIMENT_SQL, HASHTAG_SIGNIFICANCE_SQL, TOKEN_PARTS_SQL, TOKENS_SQL,
@@ -38,9 +38,10 @@ FEATURES = ["comments", "followers", "following", "impressions", "reposts", "ver
             "mime_index", "domain_index", "sentiment_score", "hashtag_significance",
             "body_significance"]
 
-_DISTINCT_ON = ["comments", "followers", "following", "impressions", "reposts", "verified",
-                "sensitive", "_mime", "_domain", "hashtag_significance", "upvotes", "body",
-                "createdAtformatted"]
+# What tells the rows of the processed table apart, before codes and text scores.
+DISTINCT_ON = ["comments", "followers", "following", "impressions", "reposts", "verified",
+               "sensitive", "_mime", "_domain", "hashtag_significance", "upvotes", "body",
+               "createdAtformatted"]
 
 
 @dataclass
@@ -54,33 +55,58 @@ class PreparedPosts:
     body_idf: IDFModel
 
 
-def distinct_rows(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct cleaned rows before codes and text scores, and the hashtag scores."""
+def link_rows(dump: DataFrame) -> DataFrame:
+    """Cleaned flat rows: one per hashtag and url of each record, with ``_tag``, ``_domain``
+    and ``_mime``.  Links are not exploded: no output column holds them, and their copies only
+    weigh the fits, which count them by multiplication."""
     cols = ["id", "body", "comments", "createdAtformatted", "followers", "following", "impressions",
             "reposts", "sensitive", "upvotes", "verified"]
     records = kept_records(dump.select(*cols, "hashtags", "urls"))
-    rows = (records
+    return (records.where(F.col("impressions").isNotNull() & F.col("reposts").isNotNull())
+            .withColumn("verified", encode_flag("verified"))
+            .withColumn("sensitive", encode_flag("sensitive"))
             .select(*cols, F.explode_outer("hashtags").alias("_tag"), "urls")
             .select(*cols, "_tag", F.explode_outer("urls").alias("_u"))
             .select(*cols, "_tag", clean_domain(F.col("_u.domain")).alias("_domain"),
                     clean_mimetype(F.col("_u.metadata.mimeType")).alias("_mime")))
+
+
+def score_hashtags(rows: DataFrame, tags: DataFrame) -> DataFrame:
+    """Replace ``_tag`` by its ``hashtag_significance``, 0 for rows without a scored tag."""
+    lookup = broadcast_if_small(tags.select(F.col("hashtag").alias("_tag"), F.col("significance").alias("_sig")))
+    return (rows.join(lookup, "_tag", "left")
+            .withColumn("hashtag_significance", F.coalesce(F.col("_sig"), F.lit(0.0))).drop("_tag", "_sig"))
+
+
+def distinct_rows(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct cleaned rows before codes and text scores, and the hashtag scores."""
     tags = save_rows(hashtag_scores(dump))
-    tag_lookup = broadcast_if_small(tags.select(F.col("hashtag").alias("_tag"),
-                                                F.col("significance").alias("_sig")))
-    rows = (rows.join(tag_lookup, "_tag", "left")
-            .withColumn("hashtag_significance", F.coalesce(F.col("_sig"), F.lit(0.0)))
-            .where(F.col("impressions").isNotNull() & F.col("reposts").isNotNull())
-            .withColumn("verified", encode_flag("verified"))
-            .withColumn("sensitive", encode_flag("sensitive")))
-    return rows.groupBy(*_DISTINCT_ON).agg(F.min("id").alias("post_key")), tags
+    return score_hashtags(link_rows(dump), tags).groupBy(*DISTINCT_ON).agg(F.min("id").alias("post_key")), tags
+
+
+def index_links(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Replace the cleaned MIME type and domain by their frequency codes."""
+    rows = apply_index(rows, categories.where(F.col("field") == "mime"), "_mime", "mime_index")
+    return apply_index(rows, categories.where(F.col("field") == "domain"), "_domain", "domain_index")
+
+
+def read_bodies(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Append all that is told by a body alone: ``sentiment_score`` and the hashed ``_terms``."""
+    return term_counts(sentiment(rows, "body", lexicon, "sentiment_score"), "body", "_terms")
+
+
+def score_bodies(rows: DataFrame) -> tuple[DataFrame, IDFModel]:
+    """The processed table of saved distinct rows, each one document, and the fitted body IDF."""
+    body_idf = fit_idf(rows, "_terms")
+    scored = score_terms(rows, "_terms", "body_significance", body_idf)
+    return scored.withColumn("upvote_bin", bin_upvotes("upvotes")).select(*PROCESSED_COLUMNS), body_idf
 
 
 def prepare(dump: DataFrame, lexicon: DataFrame) -> PreparedPosts:
     """Raw dump to processed table.
 
     1. Records with a known comment count (neither -1 nor null) are flattened over
-       hashtags and urls.  Links are not exploded: no output column holds them, and
-       their copies only weigh the fits, which count them by multiplication.
+       hashtags and urls.
     2. Link domains and MIME types are cleaned; their frequency codes and the
        hashtag TF-IDF are fitted over all these flat rows.
     3. Rows lacking impressions or reposts go; the rest are made distinct and keep
@@ -91,21 +117,12 @@ def prepare(dump: DataFrame, lexicon: DataFrame) -> PreparedPosts:
 
     The category dictionary, the hashtag scores and the distinct rows are saved in
     the checkpoint folder, so the dump is flattened and deduplicated once however
-    many fits read it.
+    many fits read it, and each body is split into words once.
     """
     categories = save_rows(category_dictionary(dump))
     distinct, tags = distinct_rows(dump)
-    distinct = apply_index(distinct, categories.where(F.col("field") == "mime"), "_mime", "mime_index")
-    distinct = apply_index(distinct, categories.where(F.col("field") == "domain"), "_domain", "domain_index")
-
-    keyed = sentiment(save_rows(distinct), "body", lexicon, "sentiment_score")
-    # The body IDF is fitted over these rows and then applied to them: saving them
-    # once lets the fit and the scoring read the same rows instead of both redoing
-    # the flattening, the joins and the distinct.
-    keyed = save_rows(keyed)
-
-    scored, body_idf = significance(keyed, "body", "body_significance")
-    processed = scored.withColumn("upvote_bin", bin_upvotes("upvotes")).select(*PROCESSED_COLUMNS)
+    distinct = save_rows(index_links(distinct, categories))
+    processed, body_idf = score_bodies(save_rows(read_bodies(distinct, lexicon)))
     return PreparedPosts(flat=flatten(dump), processed=processed, categories=categories,
                          hashtags=tags, body_idf=body_idf)
 

@@ -121,16 +121,21 @@ def normalize_links(spark: SparkSession, folder: str) -> DataFrame:
     return distinct.withColumn("cleaned", cleaned)
 
 
-def category_dictionary(dump: DataFrame) -> DataFrame:
-    """(field, value, count, index) for cleaned domains and MIME types, counted over
-    flat rows of records with a known comment count."""
+def category_uses(dump: DataFrame) -> DataFrame:
+    """(field, value, weight): the cleaned domain and MIME type of every url of records with
+    a known comment count, and how many flat rows carry it."""
     urls = url_values(kept_records(dump.select("comments", "hashtags", "links", "urls")))
-    stacked = urls.select(
+    return urls.select(
         F.explode(F.array(
             F.struct(F.lit("domain").alias("field"), clean_domain("urls_domain").alias("value")),
             F.struct(F.lit("mime").alias("field"), clean_mimetype("urls_metadata_mimeType").alias("value")),
         )).alias("_c"), "weight").select("_c.field", "_c.value", "weight")
-    return frequency_index(stacked, "field", "value", "weight")
+
+
+def category_dictionary(dump: DataFrame) -> DataFrame:
+    """(field, value, count, index) for cleaned domains and MIME types, counted over
+    flat rows of records with a known comment count."""
+    return frequency_index(category_uses(dump), "field", "value", "weight")
 
 
 def index_categories(spark: SparkSession, folder: str) -> DataFrame:
