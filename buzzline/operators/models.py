@@ -26,6 +26,13 @@ def train_test(df: DataFrame, key: str, share: float, seed: int = 42) -> tuple[D
     return df.where(u < F.lit(share)), df.where(u >= F.lit(share))
 
 
+def in_stable_order(df: DataFrame, key: str) -> DataFrame:
+    """The rows dealt and sorted by a unique key.  A forest draws its samples partition by
+    partition, so equal rows in this order always give the same forest."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).sortWithinPartitions(key)
+
+
 def fit_linear(train: DataFrame, label: str, reg: float = 0.0, elastic_net: float = 0.0,
                max_iter: int = 100, solver: str = "auto", standardize: bool = True):
     """Least squares (``reg = 0``) or elastic-net regression with an unpenalised intercept."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzline.operators.lookup import broadcast_if_small
-from buzzline.session import cut_lineage
+from buzzline.session import cut_lineage, save_rows
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -59,6 +59,26 @@ def rank_in_groups(df: DataFrame, group: str, order_by: Sequence[Column | str],
             .drop("_pos", "_start"))
 
 
+def running_sums(df: DataFrame, group: str, value: str, sums: Sequence[str]) -> DataFrame:
+    """(group, value, sums...): the sums over all rows of the group with values up to each value.
+
+    Distinct values are range-partitioned and saved; every range adds what lies in the ranges
+    before it, so no group is summed in one task.  A group's start is what earlier groups hold;
+    groups are few, as are ranges.
+    """
+    totals = df.groupBy(group, value).agg(*[F.sum(name).alias(name) for name in sums])
+    ranged = save_rows(totals.repartitionByRange(group, value).withColumn("_range", F.spark_partition_id()))
+
+    def starts(of: str) -> DataFrame:
+        before = Window.orderBy(of).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = ranged.groupBy(of).agg(*[F.sum(name).alias(name) for name in sums])
+        return F.broadcast(sizes.select(of, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_{of}") for name in sums]))
+
+    within = Window.partitionBy("_range").orderBy(group, value)
+    return ranged.join(starts("_range"), "_range").join(starts(group), group).select(
+        group, value, *[(F.sum(name).over(within) + F.col(f"{name}__range") - F.col(f"{name}_{group}")).alias(name) for name in sums])
+
+
 def top_k_per_group(df: DataFrame, group: str, order_by: Sequence[Column | str], k: int,
                     name: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group in a total order, ranked 1 to k.

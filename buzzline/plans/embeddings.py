@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzline.functions.text import words
+from buzzline.operators.embeddings import fit_word_vectors
 from buzzline.operators.lookup import broadcast_if_small
 from buzzline.operators.ranking import top_k
 from buzzline.operators.text import text_key
@@ -25,47 +24,25 @@ def sentences(dump: DataFrame) -> DataFrame:
     return dump.where(F.col("body").isNotNull()).select(words("body").alias("sentence"))
 
 
-def fit_word2vec(dump: DataFrame, size: int = VECTOR_SIZE, window: int = 5, seed: int = 42,
-                 min_count: int = MIN_COUNT, partitions: int | None = None) -> Word2VecModel:
-    """Skip-gram embeddings (Spark ML ``Word2Vec``) of every word seen ``min_count`` times.
-
-    Training runs on ``partitions`` tasks (the cluster's default parallelism unless
-    given) rather than Spark's default of one.
-    """
-    n = partitions or dump.sparkSession.sparkContext.defaultParallelism
-    w2v = Word2Vec(vectorSize=size, windowSize=window, seed=seed, minCount=min_count,
-                   inputCol="sentence", outputCol="_v", maxSentenceLength=1000, numPartitions=n)
-    return w2v.fit(sentences(dump))
-
-
-def vectors_of(model: Word2VecModel) -> DataFrame:
-    """(word, vector array<double>) of a fitted model."""
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
 def _inputs_state(dump: DataFrame) -> str:
-    """Name, size and time of change of every file behind ``dump``, as one hash."""
-    jvm, conf = dump.sparkSession.sparkContext._jvm, dump.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    state = []
-    for name in sorted(dump.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        state.append((name, status.getLen(), status.getModificationTime()))
-    return hashlib.sha256(repr((state, VECTOR_SIZE, MIN_COUNT)).encode()).hexdigest()[:32]
+    """Name, size and time of change of every file behind ``dump``, as one hash; Spark's tasks
+    read them, whatever the number of files."""
+    files = dump.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("state"))
+    found = files.distinct().agg(F.count("state"), F.coalesce(F.bit_xor("state"), F.lit(0))).first()
+    return hashlib.sha256(repr((*found, VECTOR_SIZE, MIN_COUNT)).encode()).hexdigest()[:32]
 
 
 def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """10-dimensional embeddings of every word occurring at least five times.
 
-    Training on several tasks does not repeat exactly, so the vectors are trained once
-    for the input files as they are, saved in the shared checkpoint folder, and read by
-    every job that needs them.
+    The vectors are trained once for the input files as they are, saved in the shared
+    checkpoint folder, and read by every job that needs them.
     """
     dump = tables.post_dump(spark, folder)
     path = f"{checkpoint_dir(spark)}/word-vectors-{_inputs_state(dump)}"
     done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
-        vectors_of(fit_word2vec(dump)).write.mode("overwrite").parquet(path)
+        fit_word_vectors(sentences(dump), "sentence", VECTOR_SIZE, min_count=MIN_COUNT).write.mode("overwrite").parquet(path)
     return spark.read.schema("word string, vector array<double>").parquet(path)
 
 

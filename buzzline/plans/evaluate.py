@@ -8,13 +8,18 @@ aggregation, so a run that holds most of the log does not sit in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzline.functions.columns import bin_upvotes, uniform
 from buzzline.operators import metrics
 from buzzline.operators.lookup import broadcast_if_small
+from buzzline.operators.models import coefficient_table
 from buzzline.operators.ranking import top_k_per_group
+from buzzline.plans.pipeline import FEATURES
 from buzzline.sources import tables
 
 FOREST_MODELS = ("forest", "forest_grid")
@@ -91,12 +96,19 @@ def forest_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     return forest_report(_scored_for(spark, folder, FOREST_MODELS))["summary"]
 
 
-def linear_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact-match accuracy and regression errors of the penalised linear runs."""
-    scored = _scored_for(spark, folder, LINEAR_MODELS)
+def linear_report(scored: DataFrame, model: LinearRegressionModel | None = None,
+                  names: Sequence[str] = FEATURES) -> dict[str, DataFrame]:
+    """Exact-match accuracy and regression errors per run, and the coefficients of the
+    fitted model if there is one at hand."""
     m = metrics.regression(scored, "run_id")
-    return m.select("run_id", "n", "accuracy", (F.lit(1.0) - F.col("accuracy")).alias("test_error"),
-                    "mse", "rmse", "r2", "mae", "explained_variance")
+    report = {"summary": m.select("run_id", "n", "accuracy", (F.lit(1.0) - F.col("accuracy")).alias("test_error"),
+                                  "mse", "rmse", "r2", "mae", "explained_variance")}
+    return report if model is None else {**report, "coefficients": coefficient_table(scored.sparkSession, model, names)}
+
+
+def linear_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the penalised linear runs' logged predictions (see :func:`linear_report`)."""
+    return linear_report(_scored_for(spark, folder, LINEAR_MODELS))["summary"]
 
 
 def local_metrics_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,19 +99,25 @@ def popular_post_words(spark: SparkSession, folder: str, popular: int = POPULAR_
 
 # ---------------------------------------------------------------- authors
 
-def latest_posts(dump: DataFrame) -> DataFrame:
-    """One state per post id: the one seen last, ties to greater upvotes, then texts."""
-    best = F.max(F.struct("lastseents", "upvotes", "createdAt", "creator")).alias("_b")
-    return only_posts(dump).groupBy("id").agg(best).select("id", "_b.creator", "_b.createdAt", "_b.upvotes")
+def latest_state(records: DataFrame, *values: str) -> DataFrame:
+    """One row per id with the named values: the state seen last, ties to greater upvotes, then
+    to greater values in the order given; nulls are lowest."""
+    order = dict.fromkeys(["lastseents", "upvotes", *values])
+    return records.groupBy("id").agg(F.max(F.struct(*order)).alias("_b")).select("id", *[f"_b.{name}" for name in values])
 
 
 def author_history_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each post with the number and mean upvotes of its author's earlier posts.
+    """Each post with the number and mean upvotes of its author's earlier posts."""
+    return author_history(latest_state(only_posts(tables.post_dump(spark, folder)), "createdAt", "creator", "upvotes"))
+
+
+def author_history(posts: DataFrame) -> DataFrame:
+    """Posts (id, creator, createdAt, upvotes) with ``n_earlier`` and ``avg_upvotes_earlier``.
 
     An author's posts are summed per day first; a post then adds the days before to the
     posts before it on its own day, so even the busiest account never fills one task.
     """
-    posts = latest_posts(tables.post_dump(spark, folder)).withColumn("_day", F.substring("createdAt", 1, 8))
+    posts = posts.withColumn("_day", F.substring("createdAt", 1, 8))
     scored = F.when(F.col("upvotes") >= 0, F.col("upvotes"))
     figures = {"_n": F.count(F.lit(1)), "_scored": F.count(scored), "_sum": F.coalesce(F.sum(scored), F.lit(0))}
     before_day = Window.partitionBy("creator").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
@@ -123,8 +129,9 @@ def author_history_features(spark: SparkSession, folder: str) -> DataFrame:
                             *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_today") for name in figures])
     earlier = within.join(days, ["creator", "_day"]).select(
         "creator", "createdAt", *[(F.col(f"{name}_days") + F.col(f"{name}_today")).alias(name) for name in figures])
-    return posts.join(earlier, ["creator", "createdAt"]).select(
-        "id", "creator", "createdAt", "upvotes", F.col("_n").alias("n_earlier"),
+    # Posts without an author have no earlier posts and match nothing here.
+    return posts.join(earlier, ["creator", "createdAt"], "left").select(
+        "id", "creator", "createdAt", "upvotes", F.coalesce("_n", F.lit(0)).alias("n_earlier"),
         F.when(F.col("_scored") > 0, F.col("_sum") / F.col("_scored")).alias("avg_upvotes_earlier"))
 
 

@@ -38,12 +38,17 @@ def _no_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def read_value(line: str):
+    """The one JSON value that a whole line is; raises ValueError if it isn't."""
+    return json.loads(line, parse_constant=_no_constant)
+
+
 def line_problem_text(line: str | None) -> str | None:
     """Why a line is not a valid post record, or None when it is."""
     if line is None or line.strip() == "":
         return "empty line"
     try:
-        obj = json.loads(line, parse_constant=_no_constant)
+        obj = read_value(line)
     except ValueError as err:
         return f"not one JSON value: {str(err).split(':')[0]}"
     except RecursionError:

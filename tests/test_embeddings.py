@@ -1,9 +1,12 @@
 """Word vectors are trained once; neighbours and body embeddings follow from them."""
 
+import random
+
 import numpy as np
 import pytest
 
 from buzzline.functions.text import words
+from buzzline.operators.embeddings import fit_word_vectors
 from buzzline.plans import embeddings
 from buzzline.plans.text import word_counts
 from buzzline.sources import tables
@@ -20,6 +23,19 @@ def test_every_frequent_word_has_a_finite_vector(spark, sf001, vectors):
     assert all(v.shape == (10,) and np.isfinite(v).all() for v in vectors.values())
 
 
+def test_words_used_alike_lie_close(spark):
+    rng = random.Random(1)
+    rows = [([rng.choice([f"{'abcd'[i % 4]}{rng.randrange(30)}", f"x{rng.randrange(20)}"]) for _ in range(12)],) for i in range(1600)]
+    rows += [(["alone"],)] * 6 + [([],), (None,)]
+    found = {r.word: np.array(r.vector) for r in fit_word_vectors(spark.createDataFrame(rows, "s array<string>"), "s", 10).collect()}
+    assert found.pop("alone").tolist() == [0.0] * 10 and len(found) == 140
+    names = sorted(found)
+    unit = np.stack([found[n] / np.linalg.norm(found[n]) for n in names])
+    nearest = np.argsort(-unit @ unit.T, axis=1)[:, 1:11]
+    same = [names[j][0] == n[0] for n, row in zip(names, nearest) if n[0] != "x" for j in row]
+    assert np.mean(same) > 0.9
+
+
 def test_neighbours_follow_from_the_vectors(spark, sf001, vectors):
     probe = "shares" if "shares" in vectors else next(iter(sorted(vectors)))
     cosine = {w: float(v @ vectors[probe] / np.linalg.norm(v) / np.linalg.norm(vectors[probe])) for w, v in vectors.items() if w != probe}

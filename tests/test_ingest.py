@@ -28,11 +28,12 @@ def test_a_second_ingest_adds_nothing(spark, sf001, tmp_path):
 def test_nested_dump_survives_json_lines(spark, sf001, tmp_path):
     dump = tables.post_dump(spark, sf001).withColumn("controversy", F.nanvl("controversy", F.lit(None).cast("double")))
     lines = dump.select(F.to_json(F.struct(*dump.columns)).alias("line"))
-    broken = spark.createDataFrame([('{"id": "x", "body": "cut',), ("[1]",), ("null",), ('{"id": "x"} more',), ("",)], "line string")
+    broken = spark.createDataFrame([('{"id": "x", "body": "cut',), ("[1]",), ("null",), ('{"id": "x"} more',), ("",),
+                                    ('{"id": "x"} {"id": "y"}',), ('{"id": "z"}}',)], "line string")
     lines.union(broken).write.text(str(tmp_path / "dump"))
     rows = import_json_lines(spark, str(tmp_path / "dump"), POST_DUMP, str(tmp_path / "broken"))
     assert rows.exceptAll(dump).isEmpty() and dump.exceptAll(rows).isEmpty()
-    assert spark.read.parquet(str(tmp_path / "broken")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "broken")).count() == 6
 
 
 def test_flattening_refuses_clashing_names(spark):

@@ -6,11 +6,13 @@ import os
 
 import pytest
 
-from buzzline.plans import evaluate, factors, ingest, pipeline, posts, profile, text, topics
+from buzzline.plans import discussions, evaluate, factors, forecasts, ingest, pipeline, posts, profile, text, topics
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
 PAIRS = [
+    (discussions.discussion_features, discussions.DISCUSSION_FEATURES_SQL),
+    (forecasts.input_drift, forecasts.INPUT_DRIFT_SQL),
     (posts.flatten_dump, posts.FLATTEN_DUMP_SQL),
     (posts.clean_flat_posts, posts.CLEAN_FLAT_POSTS_SQL),
     (posts.normalize_links, posts.NORMALIZE_LINKS_SQL),
