@@ -80,7 +80,7 @@ def normal_cdf(z: Column) -> Column:
 MIN_EXPECTED = 5.0
 
 
-def normal_fit(df: DataFrame, group: str, value: str, bins: int = 20) -> DataFrame:
+def normal_fit(df: DataFrame, group: str, value: str, bins: int = 20, weight: str | None = None) -> DataFrame:
     """Chi-square goodness of fit of each group's values to a normal curve.
 
     Each group is compared with the normal curve of its own mean and (population)
@@ -91,24 +91,27 @@ def normal_fit(df: DataFrame, group: str, value: str, bins: int = 20) -> DataFra
     at least five values, plus one cell pooling all the other bins; it has the
     number of cells minus three degrees of freedom (two fitted parameters).
     Groups whose values are all equal, or that leave no degree of freedom, get
-    null statistics.
+    null statistics.  With ``weight`` a row stands for that many equal values.
 
     Returns (group, records, mean, stddev, chi_square, degrees_of_freedom,
-    chi_square_per_record).  Two passes over ``df``: one aggregate for the group
-    bounds and moments, then one partial aggregate of (group, bin) counts; only
-    per-group and per-bin rows are shuffled.
+    chi_square_per_record).  Three passes over ``df``: partial aggregates for the
+    means and bounds, the deviations, and the (group, bin) counts; only per-group and
+    per-bin rows are shuffled.
     """
     v = F.col(value).cast("double")
-    vals = df.where(v.isNotNull()).select(F.col(group), v.alias("_v"))
-    stats = vals.groupBy(group).agg(F.count("*").alias("records"), F.avg("_v").alias("mean"),
-                                    F.stddev_pop("_v").alias("stddev"), F.min("_v").alias("_lo"),
-                                    F.max("_v").alias("_hi"))
-    stats = broadcast_if_small(stats)
+    vals = df.where(v.isNotNull()).select(F.col(group), v.alias("_v"), (F.col(weight) if weight else F.lit(1)).alias("_w"))
+    # Deviations are taken from the mean itself, which keeps their digits.
+    stats = vals.groupBy(group).agg(F.sum("_w").cast("long").alias("records"), (F.sum(F.col("_v") * F.col("_w")) / F.sum("_w")).alias("mean"),
+                                    F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    away = F.col("_w") * (F.col("_v") - F.col("mean")) ** 2
+    spread = (vals.join(broadcast_if_small(stats.select(group, "mean", "_lo", "_hi")), group).groupBy(group)
+              .agg(F.when(F.min("_lo") < F.max("_hi"), F.sqrt(F.sum(away) / F.sum("_w"))).otherwise(0.0).alias("stddev")))
+    stats = broadcast_if_small(stats.join(spread, group))
     span = F.col("_hi") - F.col("_lo")
     raw = F.floor(F.try_divide((F.col("_v") - F.col("_lo")) * F.lit(float(bins)), span))
     bin_of = F.when(span > 0, F.least(F.lit(bins - 1), raw.cast("int"))).otherwise(F.lit(0))
     counts = (vals.join(stats.select(group, "_lo", "_hi"), group)
-              .groupBy(group, bin_of.alias("_bin")).agg(F.count("*").alias("_observed")))
+              .groupBy(group, bin_of.alias("_bin")).agg(F.sum("_w").alias("_observed")))
     grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("_bin"))
     width = span / F.lit(float(bins))
     z_low = F.try_divide(F.col("_lo") + F.col("_bin") * width - F.col("mean"), F.col("stddev"))

@@ -16,7 +16,7 @@ PASSED_ON = 0.85
 # Influence may still miss this share of its total when the sums end.
 TOLERANCE = 1e-9
 # Steps of influence worked out in one job.
-STEPS = 8
+STEPS = 5
 
 
 def discussion_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,27 +42,23 @@ def discussion_features(spark: SparkSession, folder: str) -> DataFrame:
 def spread_influence(authors: DataFrame, votes: DataFrame) -> DataFrame:
     """(creator, influence) for votes (voter, creator, votes) among ``authors`` (creator).
 
-    Everyone starts alike and passes PASSED_ON of its influence on, by votes; those without
-    votes pass it on to all.  What goes to all only scales the result, so it is left out of
-    the sums and made up for at the end, when all influence is scaled to 1.
+    Everyone has the same share of its own and passes PASSED_ON of its influence on, by votes;
+    those without votes pass it on to all.  What goes to all only scales the result, so it is
+    left out of the sums and made up for at the end, when all influence is scaled to 1.
     """
     given = votes.groupBy("voter").agg(F.sum("votes").alias("given"))
     links = save_rows(votes.join(given, "voter").select("voter", "creator", (PASSED_ON * F.col("votes") / F.col("given")).alias("share")))
-    arriving = save_rows(authors.select("creator", F.lit(1.0).alias("x")))
-    influence = arriving
-    total = left = arriving.count()
-    while left * PASSED_ON / (1 - PASSED_ON) > TOLERANCE * total:
-        steps = [arriving]
+    start = authors.select("creator", F.lit(1.0).alias("x"))
+    influence, total, gained = start, authors.count(), float("inf")
+    # Each step gains less than the one before, by PASSED_ON at least.
+    while gained / STEPS * PASSED_ON / (1 - PASSED_ON) > TOLERANCE * total:
         for _ in range(STEPS):
-            steps.append(links.join(steps[-1].withColumnRenamed("creator", "voter"), "voter").groupBy("creator")
-                         .agg(F.sum(F.col("share") * F.col("x")).alias("x")))
-        later = steps[1].withColumn("step", F.lit(1))
-        for i, step in enumerate(steps[2:], 2):
-            later = later.union(step.withColumn("step", F.lit(i)))
-        later = save_rows(later)
-        influence = save_rows(influence.union(later.select("creator", "x")).groupBy("creator").agg(F.sum("x").alias("x")))
-        arriving = later.where(F.col("step") == STEPS).select("creator", "x")
-        total, left = influence.agg(F.sum("x")).first()[0], arriving.agg(F.coalesce(F.sum("x"), F.lit(0.0))).first()[0]
+            passed = links.join(influence.withColumnRenamed("creator", "voter"), "voter")
+            influence = (start.union(passed.select("creator", F.col("share") * F.col("x")))
+                         .groupBy("creator").agg(F.sum("x").alias("x")))
+        influence = save_rows(influence)
+        before, total = total, influence.agg(F.coalesce(F.sum("x"), F.lit(0.0))).first()[0]
+        gained = total - before
     return influence.select("creator", (F.col("x") / F.lit(float(total or 1))).alias("influence"))
 
 

@@ -11,6 +11,7 @@ from buzzline.operators.lookup import scalar
 from buzzline.operators.ranking import row_index as positions
 from buzzline.operators.reshape import flatten
 from buzzline.plans.posts import FLAT_ROWS_SQL, kept_records, only_posts
+from buzzline.session import save_rows
 from buzzline.sources import tables
 
 # Popularity threshold and target ratio of the rebalancing jobs.
@@ -176,13 +177,13 @@ BELL_CANDIDATE_SHARES = (1.0, 0.5, 0.2, 0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.0
 
 def bell_candidates(dump: DataFrame, shares=BELL_CANDIDATE_SHARES, threshold: float = POPULAR_UPVOTES,
                     seed: int = 42, log_scale: bool = True) -> DataFrame:
-    """(candidate, upvotes, value) for every candidate subsample a record belongs to;
-    ``value`` is ln(1 + upvotes), or the upvotes themselves without ``log_scale``.
+    """(candidate, upvotes, value, n): how many records of each candidate subsample have
+    which upvotes; ``value`` is ln(1 + upvotes), or the upvotes without ``log_scale``.
 
     Candidate i keeps every record with at least ``threshold`` upvotes and the
     records below it whose hashed key falls under ``shares[i]``; copies of a record
-    share the decision.  A record appears once per candidate that keeps it, so the
-    rows grow by at most the number of candidates.
+    share the decision.  Records are counted once, by their upvotes and by the
+    candidates that keep them; only these counts are copied for each candidate.
     """
     records = dump.where(F.col("upvotes").isNotNull()).select("id", "upvotes")
     u = uniform(f"bell:{seed}", "id")
@@ -191,7 +192,8 @@ def bell_candidates(dump: DataFrame, shares=BELL_CANDIDATE_SHARES, threshold: fl
     ids = F.array(*[F.lit(i) for i in range(len(shares))])
     kept = F.filter(ids, lambda c: popular | (u < F.element_at(share_of, c + 1)))
     value = F.log1p(F.greatest(F.col("upvotes"), F.lit(0))) if log_scale else F.col("upvotes").cast("double")
-    return records.select(F.explode(kept).alias("candidate"), "upvotes", value.alias("value"))
+    counted = save_rows(records.select(kept.alias("kept"), "upvotes").groupBy("kept", "upvotes").agg(F.count(F.lit(1)).alias("n")))
+    return counted.select(F.explode("kept").alias("candidate"), "upvotes", value.alias("value"), "n")
 
 
 def bell_shaped_subsample(spark: SparkSession, folder: str, shares=BELL_CANDIDATE_SHARES,
@@ -213,7 +215,7 @@ def bell_shaped_subsample(spark: SparkSession, folder: str, shares=BELL_CANDIDAT
     """
     dump = tables.post_dump(spark, folder)
     candidates = bell_candidates(dump, shares, threshold, seed, log_scale)
-    fit = profile.normal_fit(candidates, "candidate", "value", bins)
+    fit = profile.normal_fit(candidates, "candidate", "value", bins, "n")
     share = F.element_at(F.array(*[F.lit(float(s)) for s in shares]), F.col("candidate") + 1)
     order = Window.orderBy(F.col("chi_square_per_record").asc_nulls_last(), F.col("candidate"))
     return fit.select(

@@ -67,4 +67,7 @@ def test_normal_fit_matches_brute_force(spark):
             assert got[g].chi_square == pytest.approx(chi, rel=1e-5)
             assert got[g].degrees_of_freedom == dof
             assert got[g].chi_square_per_record == pytest.approx(chi / n, rel=1e-5)
+    counted = df.groupBy("g", "v").count()
+    for r in normal_fit(counted, "g", "v", 20, "count").collect():
+        assert tuple(r)[1:] == tuple(pytest.approx(x) if x is not None else None for x in tuple(got[r.g])[1:])
     assert got["bell"].chi_square_per_record < got["skewed"].chi_square_per_record
