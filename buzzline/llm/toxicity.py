@@ -1,11 +1,13 @@
 """Toxicity by a weighted finite-state grammar of clauses.
 
-Small transducers read a clause side by side: one turns words into insults with a weight,
-others mark threats, whom the clause addresses, negation and reported speech.  Their
-composition scores a clause, so that "you are no idiot" or "they said 'idiot'" counts for
-less than an insult thrown at someone.  The insult transducer accepts words and word
-beginnings, with weights learned from labelled documents; so it follows every language
-of the corpus and its inflections.
+Each part of the grammar is a small transducer of its own.  The first turns words into
+roles (insult, threat, target, negation, report) and weights; it accepts words and word
+beginnings learned from labelled documents, so it follows every language of the corpus and
+its inflections.  The others read those roles: negation takes the force out of the next
+words, threats and insults look for someone they are aimed at, and reported speech puts
+distance between the writer and the clause.  All are composed into one machine that reads a
+clause once, so that "you are no idiot" or "they said 'idiot'" counts for less than an
+insult thrown at someone.
 """
 
 from __future__ import annotations
@@ -40,13 +42,79 @@ TARGETS = "you your yourself du dich dir ihr euch tu toi vous usted ustedes voso
 NEGATIONS = "not no never isn aren nicht kein keine niemals pas jamais nunca jamás".split()
 REPORTS = "said says wrote called quoted reported sagte schrieb zitierte dit écrit cité dijo escribió citó".split()
 
-#: What each transducer does to a clause's weight.
-THREAT_WEIGHT, TARGET_FACTOR, NEGATION_FACTOR, REPORT_FACTOR = 2.0, 1.2, 0.6, 0.7
-#: A negation reaches so many words ahead.
-NEGATION_REACH = 2
+#: Weight of a threatening word.
+THREAT_WEIGHT = 2.0
+#: What becomes of a clause's weight if it is aimed at someone, or reports what others said.
+AIMED_INSULT, AIMED_THREAT, REPORTED = 1.2, 1.5, 0.7
+#: What becomes of a word's weight so many words after a negation.
+NEGATED, NEGATION_REACH = 0.6, 2
 _CLAUSE_ENDS = np.zeros(256, np.int64)
 _CLAUSE_ENDS[list(b".,;:!?\n")] = 1
-OTHER, THREAT, TARGET, NEGATION, REPORT = range(5)
+ROLES = OTHER, THREAT, TARGET, NEGATION, REPORT, INSULT = range(6)
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """A machine that reads the roles of a clause's words, from state 0 on.
+
+    steps[state][role] gives the next state, the role it passes on, and a factor on the word's
+    weight; final[state] is a factor on the clause that ends there."""
+
+    steps: list[list[tuple[int, int, float]]]
+    final: list[float]
+
+    def then(self, other: Transducer) -> Transducer:
+        """The composition: ``other`` reads what this one passes on.
+
+        Its states are the pairs of states that a clause can reach."""
+        pairs, numbers, steps = [(0, 0)], {(0, 0): 0}, []
+        for mine, its in pairs:  # grows while it is read
+            row = []
+            for role in ROLES:
+                after, passed, factor = self.steps[mine][role]
+                its_after, result, its_factor = other.steps[its][passed]
+                if (after, its_after) not in numbers:
+                    numbers[after, its_after] = len(pairs)
+                    pairs.append((after, its_after))
+                row.append((numbers[after, its_after], result, factor * its_factor))
+            steps.append(row)
+        return Transducer(steps, [self.final[mine] * other.final[its] for mine, its in pairs])
+
+    def clause_weight(self, roles: list[int], weights: list[float]) -> float:
+        """Weight of one clause from the roles and weights of its words."""
+        state, total = 0, 0.0
+        for role, weight in zip(roles, weights):
+            state, _, factor = self.steps[state][role]
+            total += weight * factor
+        return total * self.final[state]
+
+
+def _watch(moves: list[dict[int, int]], final: list[float]) -> Transducer:
+    """A transducer that passes all words on unchanged and only changes its state, by ``moves``."""
+    return Transducer([[(move.get(role, state), role, 1.0) for role in ROLES] for state, move in enumerate(moves)], final)
+
+
+def negation() -> Transducer:
+    """State n: the next n words are negated.  A negated insult or threat weighs less, and is
+    passed on as an ordinary word, so that it can't be aimed at anyone."""
+    steps = [[(max(state - 1, 0), OTHER if state and role in (THREAT, INSULT) else role, NEGATED if state else 1.0)
+              for role in ROLES] for state in range(NEGATION_REACH + 1)]
+    for row in steps:
+        row[NEGATION] = (NEGATION_REACH, NEGATION, row[NEGATION][2])
+    return Transducer(steps, [1.0] * len(steps))
+
+
+def aimed(attack: int, factor: float) -> Transducer:
+    """Nothing yet, an attack, a target, or both in either order."""
+    return _watch([{attack: 1, TARGET: 2}, {TARGET: 3}, {attack: 3}, {}], [1.0, 1.0, 1.0, factor])
+
+
+def reported_speech() -> Transducer:
+    """Whether the clause says that someone said it."""
+    return _watch([{REPORT: 1}, {}], [1.0, REPORTED])
+
+
+GRAMMAR = negation().then(aimed(THREAT, AIMED_THREAT)).then(aimed(INSULT, AIMED_INSULT)).then(reported_speech())
 
 
 def _read(texts: pa.Array) -> Words:
@@ -133,17 +201,6 @@ def learn_insults(counts: DataFrame, documents: dict[tuple[int, int], int], halv
     return Insults(stems[order], np.array([r["weight"] for r in rows])[order])
 
 
-def clause_weight(insults: np.ndarray, roles: np.ndarray) -> float:
-    """Weight of one clause: the composed transducers read it word by word."""
-    total, negated, factor = 0.0, 0, 1.0
-    for insult, role in zip(insults, roles):
-        word = max(insult, THREAT_WEIGHT if role == THREAT else 0.0)
-        total += word * (NEGATION_FACTOR if negated else 1.0)
-        negated = NEGATION_REACH if role == NEGATION else max(negated - 1, 0)
-        factor *= TARGET_FACTOR if role == TARGET else REPORT_FACTOR if role == REPORT else 1.0
-    return total * min(factor, TARGET_FACTOR)
-
-
 def score_clauses(texts: pa.Array, insults: Insults) -> np.ndarray:
     """Two figures per text: weight of its heaviest clause, and log(1 + weight of all)."""
     words = _read(texts)
@@ -151,13 +208,15 @@ def score_clauses(texts: pa.Array, insults: Insults) -> np.ndarray:
     at = np.minimum(np.searchsorted(steering, words.hashes), len(steering) - 1)
     roles = np.where(steering[at] == words.hashes, steering_roles[at], OTHER)
     weights = insults.weigh(words)
+    roles[(roles == OTHER) & (weights > 0)] = INSULT
+    weights[roles == THREAT] = np.maximum(weights[roles == THREAT], THREAT_WEIGHT)
     document = np.repeat(np.arange(len(texts)), np.diff(words.first))
     ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(_CLAUSE_ENDS[words.data])])
     clause = ends[words.starts] + document  # two texts never share a clause
     figures = np.zeros((len(texts), 2))
-    for number in np.unique(clause[(weights > 0) | (roles == THREAT)]):
+    for number in np.unique(clause[weights > 0]):
         low, high = np.searchsorted(clause, [number, number + 1])
-        weight = clause_weight(weights[low:high], roles[low:high])
+        weight = GRAMMAR.clause_weight(roles[low:high].tolist(), weights[low:high].tolist())
         row = figures[document[low]]
         row[0] = max(row[0], weight)
         row[1] += weight

@@ -65,6 +65,42 @@ def test_threats_count_without_an_insult():
     assert second == target
 
 
+def test_composition_equals_reading_in_turn():
+    parts = [toxicity.negation(), toxicity.aimed(toxicity.THREAT, 1.5), toxicity.aimed(toxicity.INSULT, 1.2),
+             toxicity.reported_speech()]
+    rng = random.Random(4)
+    for _ in range(300):
+        roles = rng.choices(toxicity.ROLES, k=rng.randrange(12))
+        weights = [rng.random() for _ in roles]
+        passed, left, factor = roles, weights, 1.0
+        for part in parts:
+            state, out = 0, []
+            for i, role in enumerate(passed):
+                state, role, scale = part.steps[state][role]
+                out.append(role)
+                left = [*left[:i], left[i] * scale, *left[i + 1:]]
+            passed, factor = out, factor * part.final[state]
+        assert toxicity.GRAMMAR.clause_weight(roles, weights) == pytest.approx(sum(left) * factor)
+
+
+@pytest.mark.parametrize(("stronger", "weaker"), [
+    ("you idiot", "an idiot"),  # target of an insult
+    ("idiot that you are", "idiot that they are"),
+    ("an idiot", "not an idiot"),  # negation
+    ("you idiot", "you are not an idiot"),
+    ("not here or there is an idiot", "there is not an idiot"),  # out of the negation's reach
+    ("you idiot", "he said you idiot"),  # reported speech
+    ("I will kill you", "I will kill time"),  # target of a threat
+    ("I will kill you", "I will not kill you"),
+    ("I will kill you", "they wrote I will kill you"),
+    ("I will kill you idiot", "I will kill you"),  # both
+])
+def test_composed_grammar_ranks_clauses(stronger, weaker):
+    insults = toxicity.Insults(toxicity._read(pa.array(["idiot"])).hashes & ~np.uint64(3), np.array([5.0]))
+    more, less = toxicity.score_clauses(pa.array([stronger, weaker]), insults)[:, 0]
+    assert more > less > 0
+
+
 def test_quality_recognises_junk_in_held_out_texts(spark):
     docs, labels, n = labelled(spark, quality_text)
     model = quality.train(docs, labels, F.col("doc_id") % 4 > 1)
