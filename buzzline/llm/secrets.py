@@ -8,6 +8,8 @@ row, so texts are never shuffled.
 
 from __future__ import annotations
 
+import itertools
+from collections import Counter
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ ASSIGN_VALUE_SIZE = 12
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 #: Strings that the models judge.
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{12,}"
 KINDS = ["assign", "access", "hex", "random"]
 
 #: Characters from '+' to 'z' cover all candidates.
@@ -28,7 +30,12 @@ FIRST_CODE, CODES = 43, 80
 #: Distinct strings per label that the models learn from.
 SAMPLES_PER_LABEL = 20_000
 #: A string is reported if it is e**RATIO times likelier as a random string.
-RATIO = 12
+RATIO = 20
+#: Share of the random model that takes every character as equally likely, whatever came before:
+#: samples are often of one alphabet, such as hexadecimal digits, and others must count as random too.
+ANY_CHARACTER = 0.3
+#: Weight of what is known of a pair's kinds and letters, in occurrences of the pair's first character.
+LEAN = 20
 #: Scores are kept as whole hundredths.
 SCALE = 100
 
@@ -68,12 +75,34 @@ def train_ratios(samples: DataFrame) -> list[int]:
         counts[row["random"]][row["a"] - FIRST_CODE, row["b"] - FIRST_CODE] = row["count"]
     if not (counts[True] and counts[False]):
         return [0] * CODES ** 2
-    after = {label: [sum(pairs.get((a, b), 0) for b in range(CODES)) for a in range(CODES)] for label, pairs in counts.items()}
-
-    def chance(label: bool, a: int, b: int) -> float:
-        return log((counts[label].get((a, b), 0) + 0.5) / (after[label][a] + 0.5 * CODES))
-
-    return [round(SCALE * (chance(True, a, b) - chance(False, a, b))) for a in range(CODES) for b in range(CODES)]
+    random, plain = (_chances(counts[label]) for label in (True, False))
+    return [round(SCALE * log(((1 - ANY_CHARACTER) * random[pair] + ANY_CHARACTER / CODES) / plain[pair]))
+            for pair in itertools.product(range(CODES), repeat=2)]
+
+
+def _chances(counts: dict[tuple[int, int], int]) -> dict[tuple[int, int], float]:
+    """Chance of each character after another.
+
+    Rare pairs lean on what is known of their kinds (small and capital letters, digits, signs) and of
+    the same letters in either case, so that a CONSTANT_NAME reads like the words it is made of."""
+    characters = [chr(FIRST_CODE + i) for i in range(CODES)]
+    kinds = [(c.islower(), c.isupper(), c.isdigit()) for c in characters]
+    after, kind_pairs, letter_pairs = Counter(), Counter(), Counter()
+    for (a, b), n in counts.items():
+        after[a] += n
+        kind_pairs[kinds[a], kinds[b]] += n
+        letter_pairs[characters[a].lower(), characters[b].lower()] += n
+    chances = {}
+    for a in range(CODES):
+        of_kind = {kind: kind_pairs[kinds[a], kind] + 1 for kind in set(kinds)}
+        letters = [letter_pairs[characters[a].lower(), c.lower()] + 0.5 for c in characters]
+        in_kind = Counter()
+        for kind, n in zip(kinds, letters):
+            in_kind[kind] += n
+        for b in range(CODES):
+            likely = of_kind[kinds[b]] / sum(of_kind.values()) * letters[b] / in_kind[kinds[b]]
+            chances[a, b] = (counts.get((a, b), 0) + LEAN * likely) / (after[a] + LEAN)
+    return chances
 
 
 def _ratio(string: Column, ratios: Column) -> Column:
