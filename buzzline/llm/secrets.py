@@ -75,33 +75,42 @@ def train_ratios(samples: DataFrame) -> list[int]:
         counts[row["random"]][row["a"] - FIRST_CODE, row["b"] - FIRST_CODE] = row["count"]
     if not (counts[True] and counts[False]):
         return [0] * CODES ** 2
-    random, plain = (_chances(counts[label]) for label in (True, False))
+    random, plain = _chances(counts[True], spelled=False), _chances(counts[False], spelled=True)
     return [round(SCALE * log(((1 - ANY_CHARACTER) * random[pair] + ANY_CHARACTER / CODES) / plain[pair]))
             for pair in itertools.product(range(CODES), repeat=2)]
 
 
-def _chances(counts: dict[tuple[int, int], int]) -> dict[tuple[int, int], float]:
+def _chances(counts: dict[tuple[int, int], int], spelled: bool) -> dict[tuple[int, int], float]:
     """Chance of each character after another.
 
-    Rare pairs lean on what is known of their kinds (small and capital letters, digits, signs) and of
-    the same letters in either case, so that a CONSTANT_NAME reads like the words it is made of."""
+    Rare pairs lean on how often a letter, digit or sign is followed by each kind of character, be the
+    letters small or capital.  In spelled strings they also lean on the same letters in either case,
+    so that a CONSTANT_NAME reads like the words it is made of."""
     characters = [chr(FIRST_CODE + i) for i in range(CODES)]
-    kinds = [(c.islower(), c.isupper(), c.isdigit()) for c in characters]
-    after, kind_pairs, letter_pairs = Counter(), Counter(), Counter()
+
+    def kind(c: str) -> str:
+        return "letter" if c.isalpha() else "digit" if c.isdigit() else "sign"
+
+    def step(a: str, b: str) -> str:
+        return "case" if a.isalpha() and b.isalpha() and a.islower() != b.islower() else kind(b)
+
+    after, steps, letters = Counter(), Counter(), Counter()
     for (a, b), n in counts.items():
         after[a] += n
-        kind_pairs[kinds[a], kinds[b]] += n
-        letter_pairs[characters[a].lower(), characters[b].lower()] += n
+        steps[kind(characters[a]), step(characters[a], characters[b])] += n
+        if spelled:
+            letters[characters[a].lower(), characters[b].lower()] += n
     chances = {}
-    for a in range(CODES):
-        of_kind = {kind: kind_pairs[kinds[a], kind] + 1 for kind in set(kinds)}
-        letters = [letter_pairs[characters[a].lower(), c.lower()] + 0.5 for c in characters]
-        in_kind = Counter()
-        for kind, n in zip(kinds, letters):
-            in_kind[kind] += n
-        for b in range(CODES):
-            likely = of_kind[kinds[b]] / sum(of_kind.values()) * letters[b] / in_kind[kinds[b]]
-            chances[a, b] = (counts.get((a, b), 0) + LEAN * likely) / (after[a] + LEAN)
+    for i, a in enumerate(characters):
+        next_steps = [step(a, b) for b in characters]
+        by_step = {name: steps[kind(a), name] + 1 for name in set(next_steps)}
+        by_letter = [letters[a.lower(), b.lower()] + 0.5 for b in characters]
+        in_step = Counter()
+        for name, n in zip(next_steps, by_letter):
+            in_step[name] += n
+        for j, name in enumerate(next_steps):
+            likely = by_step[name] / sum(by_step.values()) * by_letter[j] / in_step[name]
+            chances[i, j] = (counts.get((i, j), 0) + LEAN * likely) / (after[i] + LEAN)
     return chances
 
 
