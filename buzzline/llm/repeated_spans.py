@@ -6,10 +6,14 @@ corpus, so the walk is compacted at once: consecutive windows that share the sam
 smallest ``NODE_WORDS``-gram form one path.  Equal windows always share that node, in
 whatever document they stand.  Where a node has a single path, one row judges all of its
 windows; only where paths branch are the windows opened and compared one by one.
+
+Paths and windows meet by 64-bit hashes.  Before any word goes, the words at the source's
+coordinates are digested and compared with those that are to be removed.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,23 +97,67 @@ def _single_windows(texts: DataFrame, opened: DataFrame, window: int) -> DataFra
     return texts.join(spans, "doc_id").mapInArrow(walk, f"window long, doc_id {doc_type}, start int")
 
 
+def words_digest(words: list[bytes]) -> bytes:
+    """128 bits that tell one passage from any other."""
+    return hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+
+
+def _source_digests(texts: DataFrame, sources: DataFrame) -> DataFrame:
+    """What stands at the coordinates of each source: node, path, first (its document) and digest.
+
+    Where rows repeat a doc_id with another text, only the text that has the path counts."""
+    doc_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (raw, wanted) in enumerate(zip(unpack(batch), batch.column("wanted"))):
+                node, path, start, size = (wanted.values.field(k).to_numpy() for k in range(4))
+                split, words = split_words(pa.array([raw], pa.binary()).cast(pa.string())), raw.split()
+                inside = np.flatnonzero(start + size <= len(words))
+                found = _runs(split.hashes, start[inside], size[inside]).view(np.int64) if len(inside) else path[:0]
+                inside = inside[found == path[inside]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node[inside]), pa.array(path[inside]), batch.column("doc_id").take(pa.array(np.full(len(inside), i))),
+                     pa.array([words_digest(words[start[k]:start[k] + size[k]]) for k in inside], pa.binary())],
+                    ["node", "path", "first", "digest"])
+
+    wanted = sources.groupBy("doc_id").agg(F.collect_list(F.struct("node", "path", "start", "size")).alias("wanted"))
+    return (texts.join(wanted, "doc_id").mapInArrow(read, f"node long, path long, first {doc_type}, digest binary")
+            .groupBy("node", "path").agg(F.min("first").alias("first"), F.min("digest").alias("digest")))
+
+
 def repeated_spans(docs: DataFrame, texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Word ranges (doc_id, start, stop) covered by windows that also start in a document
-    with a smaller doc_id."""
-    paths = save_rows(window_paths(docs, window))
+    """Word ranges covered by windows that also start in a document with a smaller doc_id:
+    doc_id, start, stop, and the digest of the words that the earlier document has there."""
+    paths = save_rows(window_paths(docs.where("doc_id is not null"), window))
     shared = paths.groupBy("node").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    met = save_rows(paths.join(shared.select("node"), "node"))
-    firsts = met.groupBy("node", "path").agg(F.min("doc_id").alias("first"))
-    traced = met.join(firsts, ["node", "path"])
-    whole = traced.where("first < doc_id").select("doc_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("stop"))
+    met = save_rows(paths.join(shared.select("node"), "node")
+                    .select("node", "path", "doc_id", "start", (F.col("windows") + window - 1).alias("size")))
+
+    def earliest(found: DataFrame) -> DataFrame:
+        return found.groupBy("node", "path").agg(
+            F.min(F.struct("doc_id", "start", "size")).alias("source"), F.max("doc_id").alias("last"))
+
+    firsts = save_rows(earliest(met))
     forks = firsts.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
-    opened = traced.where("first = doc_id").join(forks, "node").select("doc_id", "start", "windows")
-    windows = save_rows(_single_windows(texts, opened, window))
-    earliest = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").select("window", "first"))
-    single = windows.join(earliest, "window").where("first < doc_id").select(
-        "doc_id", "start", (F.col("start") + window).alias("stop"))
-    return whole.union(single)
+    opened = firsts.join(forks, "node").select("source.doc_id", "source.start", (F.col("source.size") - window + 1).alias("windows"))
+    # Single windows are paths without a node.
+    windows = save_rows(_single_windows(texts, opened, window).select(
+        F.lit(0).cast("long").alias("node"), F.col("window").alias("path"), "doc_id", "start", F.lit(window).alias("size")))
+    sources = firsts.union(earliest(windows)).where("source.doc_id < last").select("node", "path", "source.*")
+    digests = save_rows(_source_digests(texts, sources))
+    return met.union(windows).join(digests, ["node", "path"]).where("first < doc_id").select(
+        "doc_id", "start", (F.col("start") + F.col("size")).alias("stop"), "digest")
+
+
+def kept_words(words: list[bytes], starts: np.ndarray, stops: np.ndarray, digests: list[bytes]) -> list[bytes]:
+    """The words outside all ranges; a range counts only if its words have its digest."""
+    depth = np.zeros(len(words) + 1, np.int64)
+    for start, stop, digest in zip(starts.tolist(), stops.tolist(), digests):
+        if stop <= len(words) and words_digest(words[start:stop]) == digest:
+            depth[start] += 1
+            depth[stop] -= 1
+    return [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
 
 
 def drop_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -117,8 +165,8 @@ def drop_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Returns doc_id, n_words, n_removed and text (the kept words joined by one space).
     A null text has no words; texts shorter than a window stay whole; repeats within one
-    document stay; rows that repeat a doc_id with its text lose the same words; rows
-    without a doc_id lose nothing.  Other columns are ignored.
+    document stay; rows that repeat a doc_id with its text lose the same words, and with
+    another text only what an earlier document has; rows without a doc_id lose nothing.  Other columns are ignored.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     texts = packed_texts(docs)
@@ -130,11 +178,8 @@ def drop_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 words = raw.split()
                 total.append(len(words))
                 if spans.is_valid:
-                    start, stop = (spans.values.field(i).to_numpy() for i in (0, 1))
-                    depth = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(depth, np.minimum(start, len(words)), 1)
-                    np.add.at(depth, np.minimum(stop, len(words)), -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
+                    start, stop, digest = (spans.values.field(i) for i in range(3))
+                    words = kept_words(words, start.to_numpy(), stop.to_numpy(), digest.to_pylist())
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
@@ -142,7 +187,7 @@ def drop_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     spans = repeated_spans(docs, texts, window).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans"))
+        F.collect_list(F.struct("start", "stop", "digest")).alias("spans"))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         cut, f"doc_id {doc_type}, n_words long, n_removed long, text string")
 

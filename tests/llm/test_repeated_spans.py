@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from buzzline.llm import repeated_spans
@@ -30,5 +31,20 @@ def test_repeated_rows_lose_the_same_words_and_null_ids_none(spark):
     assert found == [("1", 0), ("2", 60), ("2", 60), ("None", 0)]
 
 
+def test_repeated_id_with_another_text_keeps_its_own_words(spark):
+    passage, own = (" ".join(f"{c}{i}" for i in range(60)) for c in "po")
+    docs = spark.createDataFrame([(1, passage), (2, passage), (2, own), (3, own)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in repeated_spans.drop_repeated_spans(docs).collect())
+    assert found == [(1, passage), (2, ""), (2, own), (3, "")]
+
+
+def test_equal_hashes_of_other_words_delete_nothing():
+    words = [b"a", b"b", b"c", b"d"]
+    right, wrong = repeated_spans.words_digest(words[1:3]), repeated_spans.words_digest([b"b", b"x"])
+    starts, stops = np.array([1]), np.array([3])
+    assert repeated_spans.kept_words(words, starts, stops, [right]) == [b"a", b"d"]
+    assert repeated_spans.kept_words(words, starts, stops, [wrong]) == words
+
+
 def test_empty_table(spark):
     assert repeated_spans.drop_repeated_spans(documents(spark, [])).collect() == []
