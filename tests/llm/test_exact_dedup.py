@@ -1,6 +1,10 @@
 import hashlib
+import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from buzzline.llm import exact_dedup
 from tests.llm.rows import by_id, documents, odd_texts
 
@@ -38,3 +42,26 @@ def test_null_ids_stay_and_never_win(spark):
 
 def test_empty_table(spark):
     assert exact_dedup.find_copies(documents(spark, [])).collect() == []
+
+
+def test_merges_sorted_runs_to_smallest_ids():
+    keys = np.array([b"a", b"c", b"d", b"a", b"b", b"d", b"d"], exact_dedup.KEY)
+    ids = pa.array([7, None, 5, 3, None, 9, 4])
+    merged, smallest, counts = exact_dedup.merge_sorted(keys, ids, np.array([1, 2, 1, 1, 1, 3, 1]))
+    assert merged.tolist() == [b"a", b"b", b"c", b"d"]
+    assert smallest.to_pylist() == [3, None, None, 4]
+    assert counts.tolist() == [2, 1, 2, 5]
+
+
+def test_many_runs_and_runs_cut_from_the_start(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "RUN_ENTRIES", 2)
+    rng = random.Random(3)
+    rows = [(f"id{rng.randrange(10**6):06}", f"t{rng.choice([0, rng.randrange(300)])}") for _ in range(900)]
+    want = {}
+    for name, text in rows:
+        least, n = want.get(text, (name, 0))
+        want[text] = (min(least, name), n + 1)
+    found = exact_dedup.find_copies(spark.createDataFrame(rows, "doc_id string, text string").repartition(70)).collect()
+    text_of = {hashlib.sha256(text.encode()).hexdigest(): text for text in want}
+    assert len(found) == len(rows)
+    assert all((r.keep_id, r.group_size) == want[text_of[r.text_sha256]] for r in found)
