@@ -29,7 +29,12 @@ def function_words(language: str) -> list[str]:
 
 
 def language_hits(text: Column | str, languages: Sequence[str] = LANGUAGES) -> Column:
-    """For each language, how many words of the text are in its common-word list,
+    """``common_word_hits`` with Spark ML's lists of the named languages."""
+    return common_word_hits(text, {lang: function_words(lang) for lang in languages})
+
+
+def common_word_hits(text: Column | str, lists: dict[str, list[str]]) -> Column:
+    """For each language, how many words of the text are in its list of lower-case words,
     as ``struct<language: count, ...>``; a null or wordless text gives all zeros.
 
     One pass over the words: each list is an ``isin`` over literals, which the
@@ -37,11 +42,10 @@ def language_hits(text: Column | str, languages: Sequence[str] = LANGUAGES) -> C
     """
     text = F.col(text) if isinstance(text, str) else text
     tokens = F.split(F.lower(F.coalesce(text, F.lit(""))), LETTER_RUNS)
-    lists = {lang: function_words(lang) for lang in languages}
-    zero = F.struct(*[F.lit(0).alias(lang) for lang in languages])
+    zero = F.struct(*[F.lit(0).alias(lang) for lang in lists])
 
     def add(acc: Column, w: Column) -> Column:
-        return F.struct(*[(acc[lang] + w.isin(lists[lang]).cast("int")).alias(lang) for lang in languages])
+        return F.struct(*[(acc[lang] + w.isin(lists[lang]).cast("int")).alias(lang) for lang in lists])
 
     return F.aggregate(tokens, zero, add)
 
@@ -60,3 +64,32 @@ def is_language(text: Column | str, language: str = "english",
 def keep_language(df: DataFrame, text: str, language: str = "english") -> DataFrame:
     """Rows of ``df`` whose ``text`` reads as ``language``; columns unchanged."""
     return df.where(is_language(text, language))
+
+
+def word_lists(words: DataFrame, max_words: int = 10_000) -> dict[str, list[str]]:
+    """The lists of a (word, language) table, which become part of the plan; a table of
+    more than ``max_words`` rows is refused."""
+    rows = words.where("word is not null and language is not null").limit(max_words + 1).collect()
+    if len(rows) > max_words:
+        raise ValueError(f"more than {max_words} common words")
+    lists: dict[str, list[str]] = {}
+    for row in sorted(rows):
+        lists.setdefault(row["language"], []).append(row["word"])
+    return lists
+
+
+def with_main_language(df: DataFrame, text: str, lists: dict[str, list[str]]) -> DataFrame:
+    """``df`` with common_words (how many of the lists' words the text has), main_language and
+    main_share.
+
+    The main language has more than half of the text's common words.  Texts without one, such
+    as those that change language midway, are ``mixed``; texts without common words have null."""
+    if not lists:
+        return df.select("*", F.lit(0).alias("common_words"), F.lit(None).cast("string").alias("main_language"),
+                         F.lit(None).cast("double").alias("main_share"))
+    counts = F.array(*[F.struct(F.col("_hits")[lang].alias("n"), F.lit(lang).alias("lang")) for lang in lists])
+    counted = df.withColumn("_hits", common_word_hits(text, lists)).withColumn("_best", F.array_max(counts))
+    total = sum((F.col("_hits")[lang] for lang in lists), F.lit(0))
+    main = F.when(2 * F.col("_best.n") > total, F.col("_best.lang")).when(total > 0, "mixed")
+    return counted.select(*df.columns, total.alias("common_words"), main.alias("main_language"),
+                          F.when(total > 0, F.col("_best.n") / total).alias("main_share"))

@@ -111,10 +111,29 @@ SCORE_LOG = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+# Records scraped in other regions, in several languages.
+REGIONAL_DUMP = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("createdAt", T.StringType()),
+    T.StructField("creator", T.StringType()),
+    T.StructField("datatype", T.StringType()),
+    T.StructField("lastseents", T.StringType()),
+    T.StructField("upvotes", T.LongType()),
+    T.StructField("username", T.StringType()),
+])
+
+LANGUAGE_WORDS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("language", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "post_dump": POST_DUMP,
     "dump_lines": DUMP_LINES,
     "sentiment_lexicon": SENTIMENT_LEXICON,
     "model_runs": MODEL_RUNS,
     "score_log": SCORE_LOG,
+    "regional_dump": REGIONAL_DUMP,
+    "language_words": LANGUAGE_WORDS,
 }

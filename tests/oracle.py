@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["post_dump", "dump_lines", "sentiment_lexicon", "model_runs", "score_log"]
+TABLES = ["post_dump", "dump_lines", "sentiment_lexicon", "model_runs", "score_log",
+          "regional_dump", "language_words"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from buzzline.plans import discussions, evaluate, factors, forecasts, ingest, pipeline, posts, profile, text, topics
+from buzzline.plans import (discussions, evaluate, factors, forecasts, ingest, languages, pipeline, posts, profile,
+                            text, topics)
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -67,6 +68,9 @@ PAIRS = [
     (ingest.export_predictions_csv, ingest.EXPORT_PREDICTIONS_CSV_SQL),
     (factors.popular_post_words, factors.POPULAR_POST_WORDS_SQL),
     (factors.author_history_features, factors.AUTHOR_HISTORY_SQL),
+    (languages.regional_record_languages, languages.REGIONAL_RECORD_LANGUAGES_SQL),
+    (languages.english_regional_records, languages.ENGLISH_REGIONAL_RECORDS_SQL),
+    (languages.language_engagement, languages.LANGUAGE_ENGAGEMENT_SQL),
     (topics.top_hashtags, topics.TOP_HASHTAGS_SQL),
     (topics.hashtag_engagement, topics.HASHTAG_ENGAGEMENT_SQL),
     (topics.domain_engagement, topics.DOMAIN_ENGAGEMENT_SQL),
