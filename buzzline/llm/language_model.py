@@ -42,6 +42,9 @@ SHARE_WEIGHT = 5.0
 CONTEXTS = 2 * CLASSES
 #: Distinct words of a run that a task gathers before it merges or reports them.
 WORDS_IN_MEMORY = 700_000
+#: Contexts of words that a task gathers before it reports them, and that one range of hashes
+#: holds on average.
+CONTEXTS_IN_MEMORY = 4_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -151,19 +154,29 @@ def transition_scores(bigrams: np.ndarray, of: np.ndarray) -> np.ndarray:
     return np.log10((pair + SHARE_WEIGHT * share) / (pair.sum(axis=1, keepdims=True) + SHARE_WEIGHT))
 
 
-def word_contexts(docs: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
+def word_contexts(docs: DataFrame, items: Items, of: np.ndarray, parts: int) -> DataFrame:
     """Between which classes each word of the training texts stands: stem (the word's hash
     without its lowest bits) and contexts (each a count, times CONTEXTS, plus a context).
 
-    A context is the class of the word before, or CLASSES plus the class of the next."""
+    A context is the class of the word before, or CLASSES plus the class of the next.  Tasks
+    count on their own and deal their sorted counts out by ranges of hashes, a packet for each
+    of ``parts`` ranges; the packets of a range are then added up together."""
+    bounds = np.array([(2**64 * i // parts) & -CONTEXTS for i in range(1, parts)], np.uint64)
 
     def merged(known: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        key, at = np.unique(np.concatenate([k for k, _ in known]), return_inverse=True)
-        return key, np.bincount(at, np.concatenate([n for _, n in known]), len(key)).astype(np.int64)
+        key, n = (np.concatenate(values) for values in zip(*known))
+        order = np.argsort(key, kind="stable")
+        key, n = key[order], n[order]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        return key[first], np.add.reduceat(n, first)
 
     def report(known: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         key, n = merged(known)
-        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+        cut = np.concatenate([[0], np.searchsorted(key, bounds), [len(key)]])
+        own = np.flatnonzero(np.diff(cut))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(own.astype(np.int32)), *[pa.array([values[cut[i]:cut[i + 1]].tobytes() for i in own], pa.binary())
+                                               for values in (key, n.astype(np.uint32))]], ["part", "keys", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, size = [], 0
@@ -172,23 +185,29 @@ def word_contexts(docs: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
                 words = split_words(texts, lower=True)
                 token, kind = _tokens(words)[0], of[items.of(words)].astype(np.uint64)
                 own, end = np.flatnonzero(token != END), np.full(1, CLASSES - 1, np.uint64)
+                if not len(own):
+                    continue
                 stem = token[own] & ~np.uint64(CONTEXTS - 1)
                 keys = np.concatenate([stem | np.concatenate([end, kind])[own],
                                        stem | (np.concatenate([kind, end])[own + 1] + np.uint64(CLASSES))])
                 known.append(np.unique(keys, return_counts=True))
                 size += len(known[-1][0])
-                if size > WORDS_IN_MEMORY:
-                    known = [merged(known)]
-                    size = len(known[0][0])
-                    if size > WORDS_IN_MEMORY // 2:
-                        yield report(known)
-                        known, size = [], 0
+                if size > CONTEXTS_IN_MEMORY:
+                    yield report(known)
+                    known, size = [], 0
         if known:
             yield report(known)
 
-    counted = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return counted.groupBy(F.expr(f"key & {-CONTEXTS}L").alias("stem")).agg(
-        F.collect_list(F.expr(f"n * {CONTEXTS} + (key & {CONTEXTS - 1})")).alias("contexts"))
+    def add(packets: pa.Table) -> pa.Table:
+        key, n = merged([(np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
+                         for keys, counts in zip(packets.column("keys"), packets.column("counts"))])
+        stem, low = key & ~np.uint64(CONTEXTS - 1), (key & np.uint64(CONTEXTS - 1)).astype(np.int64)
+        first = np.flatnonzero(np.concatenate([[True], stem[1:] != stem[:-1]]))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(key)).astype(np.int32)), pa.array(n * CONTEXTS + low))
+        return pa.table({"stem": stem[first].view(np.int64), "contexts": lists})
+
+    packets = docs.select("text").mapInArrow(count, "part int, keys binary, counts binary")
+    return packets.groupBy("part").applyInArrow(add, "stem long, contexts array<long>")
 
 
 def likeliest_classes(contexts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,14 +226,17 @@ def word_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
     """The class of every word of the training texts: stem, class.
 
     Each sweep moves all words to the class that suits their contexts best, until the
-    classes' contexts stay the same."""
+    classes' contexts stay the same.  Words with the same contexts, as most rare ones have,
+    move together."""
+    alike = save_rows(contexts.groupBy("contexts").agg(F.count("stem").alias("words")))
 
     for _ in range(SWEEPS):
         def count(total: np.ndarray, batch: pa.RecordBatch, table: np.ndarray = table) -> None:
             of, found = likeliest_classes(batch.column("contexts"), table)
-            total += (np.eye(CLASSES)[of].T @ found).ravel()
+            member = np.eye(CLASSES)[of] * batch.column("words").to_numpy()[:, None]
+            total += (member.T @ found).ravel()
 
-        before, table = table, corpus_table(contexts.select("contexts"), CLASSES * CONTEXTS, count).reshape(CLASSES, CONTEXTS)
+        before, table = table, corpus_table(alike, CLASSES * CONTEXTS, count).reshape(CLASSES, CONTEXTS)
         if np.array_equal(before, table):
             break
 
@@ -232,7 +254,7 @@ def word_requests(texts: DataFrame) -> DataFrame:
     endings = Items(np.zeros(0, np.uint64))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, known, size = None, [], 0
+        run, known, size, limit = None, [], 0, WORDS_IN_MEMORY
 
         def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             word, at = np.unique(np.concatenate([w for w, _, _ in known]), return_inverse=True)
@@ -250,9 +272,9 @@ def word_requests(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for own in np.unique(batch.column("run")):
                 rows = batch.filter(pa.compute.equal(batch.column("run"), pa.scalar(int(own), pa.int32())))
-                if known and (own != run or size > WORDS_IN_MEMORY):
+                if known and (own != run or limit > 2 * WORDS_IN_MEMORY):
                     yield report()
-                    known, size = [], 0
+                    known, size, limit = [], 0, WORDS_IN_MEMORY
                 run, learn = own, rows.column("learn").to_numpy(zero_copy_only=False)
                 for row, some in pieces(_texts(rows)):
                     words = split_words(some, lower=True)
@@ -261,9 +283,11 @@ def word_requests(texts: DataFrame) -> DataFrame:
                     used = np.repeat(learn[row:row + len(some)], np.diff(first))
                     known.append((word, endings.of(words)[at], np.bincount(which, used, len(word)).astype(np.int64)))
                     size += len(word)
-                    if size > WORDS_IN_MEMORY:
+                    if size > limit:
                         known = [merged()]
                         size = len(known[0][0])
+                        # Words merged before are merged again only after as many new ones.
+                        limit = max(WORDS_IN_MEMORY, 2 * size)
         if known:
             yield report()
 
@@ -276,6 +300,28 @@ def _steps(classes: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[CLASSES - 1], own[:-1]]), own
 
 
+@dataclass
+class Places:
+    """Places of hashes in a sorted array that has them all.
+
+    Hashes are spread evenly, so their highest bits tell where to look, whatever the size."""
+
+    known: np.ndarray
+
+    def __post_init__(self) -> None:
+        bits = max(1, len(self.known).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.start = np.searchsorted(self.known, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        place = self.start[hashes >> self.shift]
+        left = np.flatnonzero(self.known[place] != hashes)
+        while len(left):
+            place[left] += 1
+            left = left[self.known[place[left]] != hashes[left]]
+        return place
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """log10 probability of every text, learned from the rows that aren't held out.
 
@@ -293,7 +339,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     of = exchange_clustering(bigrams)
     member = np.eye(CLASSES)[of]
     pair = member.T @ bigrams @ member
-    classes = word_classes(save_rows(word_contexts(training, items, of)), np.hstack([pair.T, pair]))
+    # A word has a few contexts in each run that asks for it.
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * asked.count() // CONTEXTS_IN_MEMORY)
+    classes = word_classes(save_rows(word_contexts(training, items, of, parts)), np.hstack([pair.T, pair]))
 
     # Words that no training text has go by their ending.
     endings = docs.sparkSession.createDataFrame(list(enumerate(of.tolist())), "item int, ending_class int")
@@ -315,11 +363,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def emit(text: pa.Table, dictionary: pa.Table) -> pa.Table:
         known, at = np.unique(dictionary.column("word").to_numpy().view(np.uint64), return_index=True)
         count, of_word = dictionary.column("total").to_numpy()[at], dictionary.column("class").to_numpy()[at]
-        weight, out, kinds = np.log10(count + 1), [], []
+        weight, out, kinds, places = np.log10(count + 1), [], [], Places(known)
         for batch in text.to_batches(max_chunksize=1000):
             for _, some in pieces(_texts(batch)):
                 token, first = _tokens(split_words(some, lower=True))
-                entry = np.searchsorted(known, token)
+                entry = places.of(token)
                 kind, begin = of_word[entry], first[:-1]
                 out.append((np.diff(first), np.add.reduceat((count[entry] > 0).astype(np.int64), begin),
                             np.add.reduceat(weight[entry] - base, begin),

@@ -58,3 +58,22 @@ def test_chances_add_up_to_one():
 
 def test_empty_table(spark):
     assert language_model.score_texts(documents(spark, []), F.lit(False)).collect() == []
+
+
+def test_words_have_their_places_whatever_the_size():
+    rng = np.random.default_rng(8)
+    for size in (1, 2, 1000):
+        known = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        at = rng.integers(0, len(known), 3000)
+        assert (language_model.Places(known).of(known[at]) == at).all()
+
+
+def test_each_word_has_one_list_of_all_its_contexts(spark):
+    texts = [f"w{i % 7} rare{i} w{i % 5}" for i in range(300)]
+    of = np.arange(language_model.ITEMS) % (language_model.CLASSES - 1)
+    of[-1] = language_model.CLASSES - 1
+    items = language_model.Items(np.zeros(0, np.uint64))
+    rows = language_model.word_contexts(documents(spark, texts).repartition(5), items, of, 3).collect()
+    assert len({r.stem for r in rows}) == len(rows) == 307
+    # Each word stands after one class and before another.
+    assert sum(c // language_model.CONTEXTS for r in rows for c in r.contexts) == 2 * 900
