@@ -7,6 +7,10 @@ found by alternating least squares, whose blocks of words are spread over the cl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +21,41 @@ from buzzline.session import save_rows
 
 # Words whose vectors one task solves for at once.
 BLOCK_WORDS = 50_000
+# Words of whole sentences whose pairs a task counts together.
+WORDS_AT_ONCE = 1_000_000
 
 
 def near_pairs(sentences: DataFrame, sentence: str, window: int) -> DataFrame:
-    """(a, b, n): how often two words stand at most ``window`` places apart, once per pair with a <= b."""
-    size = F.size(sentence)
-    apart = [F.arrays_zip(F.slice(sentence, 1, F.greatest(size - d, F.lit(0))).alias("x"),
-                          F.slice(sentence, d + 1, F.greatest(size - d, F.lit(0))).alias("y")) for d in range(1, window + 1)]
-    pairs = sentences.select(F.explode(F.flatten(F.array(*apart))).alias("p"))
-    return (pairs.groupBy(F.least("p.x", "p.y").alias("a"), F.greatest("p.x", "p.y").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    """(a, b, n): how often two words stand at most ``window`` places apart, once per pair with a <= b.
+
+    Words are given by their 64-bit hashes.  Tasks count the pairs of many sentences at once, so
+    no row is made for a single occurrence."""
+
+    def counted(lists: pa.Array) -> pa.RecordBatch:
+        text = np.repeat(np.arange(len(lists)), pa.compute.list_value_length(lists).to_numpy())
+        words, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        pairs = []
+        for d in range(1, window + 1):
+            near = np.flatnonzero(text[d:] == text[:-d])
+            x, y = place[near], place[near + d]
+            pairs.append(np.minimum(x, y) * len(words) + np.maximum(x, y))
+        pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+        first, second = np.divmod(pair, max(len(words), 1))
+        return pa.RecordBatch.from_arrays([pa.array(words[first]), pa.array(words[second]), pa.array(n)], ["a", "b", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some, size = [], 0
+        for batch in batches:
+            some.append(batch.column(0).drop_null())
+            size += len(some[-1].flatten())
+            if size > WORDS_AT_ONCE:
+                yield counted(pa.concat_arrays(some))
+                some, size = [], 0
+        if some:
+            yield counted(pa.concat_arrays(some))
+
+    hashed = sentences.select(F.transform(sentence, lambda word: F.xxhash64(word)).alias("words"))
+    return hashed.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def fit_word_vectors(sentences: DataFrame, sentence: str, size: int, window: int = 5, min_count: int = 5,
@@ -38,7 +67,7 @@ def fit_word_vectors(sentences: DataFrame, sentence: str, size: int, window: int
     words = sentences.select(F.explode(sentence).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     vocabulary = save_rows(row_index(words.where(F.col("n") >= min_count), [F.col("n").desc(), F.col("word")], "_id")
                            .select("word", F.col("_id").cast("int").alias("id")))
-    known = {side: broadcast_if_small(vocabulary.select(F.col("word").alias(side), F.col("id").alias(f"{side}_id")))
+    known = {side: broadcast_if_small(vocabulary.select(F.xxhash64("word").alias(side), F.col("id").alias(f"{side}_id")))
              for side in ("a", "b")}
     once = near_pairs(sentences, sentence, window).join(known["a"], "a").join(known["b"], "b").select("a_id", "b_id", "n")
     both = save_rows(once.select("a_id", "b_id", "n").union(once.where("a_id <> b_id").select("b_id", "a_id", "n")))

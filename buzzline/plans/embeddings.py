@@ -84,17 +84,17 @@ def body_embeddings(rows: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE
     in an empty or null body, gives zeros.  A 128-bit hash stands for the body, so its
     text is never a join key, and bodies without words take no part in the join.
     """
-    keyed = rows.withColumn("_words", words(F.coalesce("body", F.lit("")))).withColumn("_key", text_key("body"))
-    spoken = keyed.where(F.size("_words") > 0)
-    bodies = spoken.groupBy("_key").agg(F.first("_words").alias("_words"))
+    has_words = F.coalesce(F.col("body").rlike(r"\w"), F.lit(False))
+    spoken = rows.where(has_words).withColumn("_key", text_key("body"))
     dimensions = [f"_d{i}" for i in range(size)]
-    means = (bodies.select("_key", F.explode("_words").alias("word")).join(broadcast_if_small(vectors), "word")
+    # Copies of a body have the mean of one, so they needn't be told apart before.
+    means = (spoken.select("_key", F.explode(words("body")).alias("word")).join(broadcast_if_small(vectors), "word")
              .select("_key", *[F.col("vector")[i].alias(d) for i, d in enumerate(dimensions)])
              .groupBy("_key").agg(*[F.avg(d).alias(d) for d in dimensions]))
     embedding = F.array(*[F.coalesce(d, F.lit(0.0)) for d in dimensions])
     zeros = F.array(*[F.lit(0.0)] * size)
     return (spoken.join(means, "_key", "left").select(*rows.columns, embedding.alias("embedding"))
-            .union(keyed.where(F.size("_words") == 0).select(*rows.columns, zeros.alias("embedding"))))
+            .union(rows.where(~has_words).select(*rows.columns, zeros.alias("embedding"))))
 
 
 def embedding_post_features(spark: SparkSession, folder: str) -> DataFrame:

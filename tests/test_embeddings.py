@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from buzzline.functions.text import words
-from buzzline.operators.embeddings import fit_word_vectors
+from buzzline.operators.embeddings import fit_word_vectors, near_pairs
 from buzzline.plans import embeddings
 from buzzline.plans.text import word_counts
 from buzzline.sources import tables
@@ -53,3 +53,11 @@ def test_body_embeddings_are_means_of_word_vectors(spark, sf001, vectors):
     rows = embeddings.embedding_post_features(spark, sf001).collect()
     assert len(rows) == dump.count()
     assert all(min(np.abs(v - r.embedding).max() for v in want[r.id, r.lastseents]) < 1e-9 for r in rows)
+
+
+def test_pairs_are_counted_before_they_become_rows(spark):
+    rows = spark.createDataFrame([(["a", "b", "a"],)] * 500 + [(["a"],), ([],), (None,)], "s array<string>").coalesce(1)
+    pairs = near_pairs(rows, "s", 5)
+    names = {r.h: r.w for r in spark.sql("select w, xxhash64(w) as h from values ('a'), ('b') as t(w)").collect()}
+    assert {tuple(sorted((names[r.a], names[r.b]))): r.n for r in pairs.collect()} == {("a", "b"): 1000, ("a", "a"): 500}
+    assert "Generate" not in pairs._jdf.queryExecution().executedPlan().toString()
