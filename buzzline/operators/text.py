@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +15,9 @@ from buzzline.operators.lookup import broadcast_if_small
 
 # Number of hash buckets of the term-frequency vectors behind the text scores.
 SIGNIFICANCE_BUCKETS = 20
+# Lexicons up to this many words go to every task that scores texts.
+LEXICON_MAX_WORDS = 100_000
+_WORD = re.compile(r"\w+", re.ASCII)
 
 
 def extract_words(df: DataFrame, text: str, out: str = "word") -> DataFrame:
@@ -190,3 +196,44 @@ def sentiment(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sent
     return (bodies.withColumn("_key", text_key(text)).join(scores, "_key", "left")
             .withColumn(out, F.coalesce(F.col("_s"), F.lit(0)).cast("float"))
             .drop("_key", "_s").union(silent))
+
+
+def _hundredths(values: dict) -> dict[str, int]:
+    return {word: int(value * 100) for word, value in values.items()}
+
+
+def mood(text: str | None, polarity: dict[str, int], intensifiers: dict[str, int], negators: dict[str, int]) -> float:
+    """The score that :func:`sentiment` gives a text, with the lexicon's values in hundredths."""
+    total = n = 0
+    found = [word.lower() for word in _WORD.findall(text or "")]
+    for i, word in enumerate(found):
+        if word not in polarity:
+            continue
+        value, before = polarity[word] * 100, found[i - 1] if i else None
+        negation = negators.get(before)
+        if before in intensifiers:
+            value = min(10_000, max(-10_000, polarity[word] * intensifiers[before]))
+            negation = negators.get(found[i - 2]) if i > 1 else None
+        total += value * (100 if negation is None else negation)
+        n += 1
+    # Millionths, averaged to ten digits with halves away from zero.
+    return (-1 if total < 0 else 1) * ((2 * abs(total) * 10_000 + n) // (2 * n)) / 1e10 if n else 0.0
+
+
+def sentiment_in_place(bodies: DataFrame, text: str, lexicon: DataFrame, out: str = "sentiment_score") -> DataFrame:
+    """:func:`sentiment` without moving a text: every task holds the lexicon.
+
+    A lexicon too large for that, or one that repeats words, is joined as there.
+    """
+    entries = lexicon.select("word", "kind", "value").limit(LEXICON_MAX_WORDS + 1).collect()
+    if (len(entries) > LEXICON_MAX_WORDS or len({e["word"] for e in entries}) < len(entries)
+            or any(None in e for e in entries)):
+        return sentiment(bodies, text, lexicon, out)
+    kinds = [_hundredths({e["word"]: e["value"] for e in entries if e["kind"] == kind})
+             for kind in ("polarity", "intensifier", "negator")]
+
+    @F.pandas_udf("float")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda one: mood(one, *kinds)).astype("float32")
+
+    return bodies.withColumn(out, F.coalesce(score(F.col(text)), F.lit(0).cast("float")))

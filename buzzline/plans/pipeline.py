@@ -8,6 +8,7 @@ IDF, body IDF) is returned with the result so later data can be scored alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.feature import IDFModel
@@ -90,9 +91,9 @@ def index_links(rows: DataFrame, categories: DataFrame) -> DataFrame:
     return apply_index(rows, categories.where(F.col("field") == "domain"), "_domain", "domain_index")
 
 
-def read_bodies(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+def read_bodies(rows: DataFrame, lexicon: DataFrame, score: Callable[..., DataFrame] = sentiment) -> DataFrame:
     """Append all that is told by a body alone: ``sentiment_score`` and the hashed ``_terms``."""
-    return term_counts(sentiment(rows, "body", lexicon, "sentiment_score"), "body", "_terms")
+    return term_counts(score(rows, "body", lexicon, "sentiment_score"), "body", "_terms")
 
 
 def score_bodies(rows: DataFrame) -> tuple[DataFrame, IDFModel]:

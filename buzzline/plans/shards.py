@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from buzzline.operators.features import frequency_index
 from buzzline.operators.lookup import broadcast_if_small
-from buzzline.operators.text import weighted_significance
+from buzzline.operators.text import sentiment_in_place, weighted_significance
 from buzzline.plans.pipeline import (DISTINCT_ON, PreparedPosts, index_links, link_rows, read_bodies, score_bodies,
                                      score_hashtags)
 from buzzline.plans.posts import category_uses
@@ -55,7 +55,7 @@ def add_shards(records: DataFrame, lexicon: DataFrame, store: str) -> None:
     new = save_rows(records)
     rows = link_rows(new).groupBy(*_ROW).agg(F.min("id").alias("post_key"))
     parts = {
-        "rows": read_bodies(save_rows(rows), lexicon),
+        "rows": read_bodies(save_rows(rows), lexicon, sentiment_in_place),
         "categories": category_uses(new).groupBy("field", "value").agg(F.sum("weight").cast("long").alias("weight")),
         "hashtags": hashtag_documents(new),
         "shards": new.select("shard").distinct(),

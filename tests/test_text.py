@@ -83,3 +83,10 @@ def test_word_rarity_counts_occurrences(spark):
     n = 5
     assert got["a"] == pytest.approx(math.log((n + 1) / (3 + 1)))
     assert got["b"] == pytest.approx(math.log((n + 1) / (1 + 1)))
+
+
+def test_texts_are_scored_where_they_are(spark, lexicon):
+    df = spark.createDataFrame([("not very good best",), ("café bad, NO best",), (None,), ("",)], "body string")
+    scored = T.sentiment_in_place(df, "body", lexicon)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(scored.collect(), key=str) == sorted(T.sentiment(df, "body", lexicon).collect(), key=str)
