@@ -48,6 +48,21 @@ def fit_linear(train: DataFrame, label: str, reg: float = 0.0, elastic_net: floa
 NODE_STATS_MB = 1024
 
 
+# Training rows that one task reads and keeps in memory, with the samples that trees draw of them.
+ROWS_PER_TASK = 200_000
+
+
+def in_parts(train: DataFrame, label: str) -> DataFrame:
+    """``train`` dealt out so that no task holds much more than ``ROWS_PER_TASK`` rows.
+
+    Files are read in as many parts as there are cores if they are small, and training rows
+    take far less room in a file than in memory.  Few rows stay where they are."""
+    rows = train.count()
+    if rows <= ROWS_PER_TASK * train.sparkSession.sparkContext.defaultParallelism:
+        return train
+    return train.repartition(-(-rows // ROWS_PER_TASK)).sortWithinPartitions(F.xxhash64(label, VECTOR))
+
+
 def fit_forest(train: DataFrame, label: str, num_trees: int = 20, max_depth: int = 5,
                max_bins: int = 32, subset: str = "onethird", bootstrap: bool = True, seed: int = 42,
                stats_mb: int = NODE_STATS_MB):
@@ -61,7 +76,7 @@ def fit_forest(train: DataFrame, label: str, num_trees: int = 20, max_depth: int
                                maxDepth=max_depth, maxBins=max_bins, impurity="variance",
                                featureSubsetStrategy=subset, bootstrap=bootstrap, seed=seed,
                                maxMemoryInMB=stats_mb, cacheNodeIds=True)
-    return rf.fit(train)
+    return rf.fit(in_parts(train, label))
 
 
 def fit_forest_classifier(train: DataFrame, label: str, num_trees: int = 20, max_depth: int = 5,
@@ -71,7 +86,7 @@ def fit_forest_classifier(train: DataFrame, label: str, num_trees: int = 20, max
                                 maxDepth=max_depth, maxBins=max_bins, impurity="gini",
                                 bootstrap=True, seed=seed, maxMemoryInMB=NODE_STATS_MB,
                                 cacheNodeIds=True)
-    return rf.fit(train)
+    return rf.fit(in_parts(train, label))
 
 
 def predict(model, df: DataFrame, out: str = "prediction") -> DataFrame:

@@ -123,3 +123,10 @@ def test_landed_lines_are_scored_by_the_saved_forest(spark, sf01, tmp_path):
     alone = lines.where(F.col("line_id") == key).withColumn("line", F.regexp_replace("line", '"upvotes": ?[0-9]+', '"upvotes": 77777'))
     again = scoring.score_lines(alone, tables.sentiment_lexicon(spark, sf01), str(tmp_path / "scorer")).first()
     assert again.prediction == pytest.approx(scores[key].prediction)
+
+
+def test_forest_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    rows = M.vectorized(spark.range(1000).select(F.col("id").cast("double").alias("y"), F.array(F.col("id").cast("double")).alias("features")))
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 10)
+    dealt = M.in_parts(rows.coalesce(2), "y").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in dealt) == 1000 and max(r["count"] for r in dealt) <= 20
